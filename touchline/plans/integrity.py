@@ -260,9 +260,9 @@ def dedupe_reloaded_matches(data: LeagueData, out_path: str | None = None) -> Da
             target = f"{out_path}/{table}"
             kept.write.mode("overwrite").parquet(target)
             kept = data.spark.read.parquet(target)
-        before = df.agg(F.count(F.lit(1)).alias("rows_before"))
-        after = kept.agg(F.count(F.lit(1)).alias("rows_after"))
-        reports.append(before.crossJoin(after).select(
+        before = df.agg(F.count(F.lit(1)).alias("rows_before"), F.lit(1).alias("_one"))
+        after = kept.agg(F.count(F.lit(1)).alias("rows_after"), F.lit(1).alias("_one"))
+        reports.append(before.join(after, "_one").select(
             F.lit(table).alias("table_name"), "rows_before",
             (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after",
         ))
