@@ -53,6 +53,6 @@ def frame(spark, table, rows, columns=None):
     """A small table with the declared schema; missing columns are null."""
     names = schema.column_names(table)
     if columns is None:
-        columns = names[: len(rows[0])] if rows else names
+        columns = names[: max(len(r) for r in rows)] if rows else names
     full = [tuple(dict(zip(columns, r)).get(n) for n in names) for r in rows]
     return spark.createDataFrame(full, schema.struct_type(table))

@@ -1,9 +1,9 @@
 """Flatten stored HTML pages into element rows, inside Spark tasks.
 
 Spark's XPath functions need well-formed XML, which fetched pages are not.
-This module is the one place where Python touches page text: the standard
-library's ``html.parser`` walks each page once, inside ``mapInArrow``, and
-emits one row per structural element (``table``, ``tr``, ``div``, ``span``,
+This module is the one place where Python touches page text: a compiled
+regular-expression tokenizer walks each page once, inside ``mapInArrow``,
+decoding entities as HTML does, and emits one row per structural element (``table``, ``tr``, ``div``, ``span``,
 ``p``, ``article``).  Each row carries what selectors need -- tag, id, class,
 attributes, decoded text, the chain of enclosing containers, the table it
 sits in, and for table rows their cells, links and icons.  Every extraction
@@ -17,7 +17,8 @@ truncated page.  A page that still fails yields a single ``#error`` row.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 from typing import Iterator
 
 import pyarrow as pa
@@ -59,9 +60,29 @@ class _Frame:
         self.cells, self.links, self.strongs, self.inner = [], [], [], []
 
 
-class _Flattener(HTMLParser):
+# One token per match: comment, declaration or processing instruction, end tag,
+# start tag (name, attribute text, self-closing slash), text, or a stray "<".
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<![^>]*>?|<\?[^>]*>?"
+    r"|</\s*([A-Za-z][^\s/>]*)[^>]*>?"
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*?)(/?)>"
+    r"|([^<]+)|<",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s/>"'=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_TEXT = {"script", "style"}
+
+
+def _attributes(text: str) -> list[tuple[str, str]]:
+    out = []
+    for m in _ATTR.finditer(text):
+        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+        out.append((m.group(1).lower(), unescape(value) if value else ""))
+    return out
+
+
+class _Flattener:
     def __init__(self, page_id: int):
-        super().__init__(convert_charrefs=True)
         self.page_id = page_id
         self.stack: list[_Frame] = []
         self.texts: list[str] = []
@@ -120,6 +141,28 @@ class _Flattener(HTMLParser):
             })
 
     # -- parser callbacks ----------------------------------------------------
+    def feed(self, html: str):
+        pos, n = 0, len(html)
+        while pos < n:
+            m = _TOKEN.match(html, pos)
+            pos = m.end()
+            if m.group(5) is not None:
+                self.handle_data(unescape(m.group(5)))
+            elif m.group(2) is not None:
+                tag = m.group(2).lower()
+                self.handle_starttag(tag, _attributes(m.group(3)))
+                if m.group(4) and tag not in VOID and self.stack and self.stack[-1].tag == tag:
+                    self._close_until(self.stack[-1])
+                if tag in _RAW_TEXT:
+                    end = html.lower().find(f"</{tag}", pos)
+                    end = n if end < 0 else end
+                    self.handle_data(html[pos:end])
+                    pos = end
+            elif m.group(1) is not None:
+                self.handle_endtag(m.group(1).lower())
+            elif m.group(0) == "<":
+                self.handle_data("<")
+
     def handle_starttag(self, tag, attrs):
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         if tag in VOID:
@@ -166,11 +209,6 @@ class _Flattener(HTMLParser):
                 section.rows += 1
         self.stack.append(frame)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack and self.stack[-1].tag == tag:
-            self._close_until(self.stack[-1])
-
     def handle_endtag(self, tag):
         for f in reversed(self.stack):
             if f.tag == tag:
@@ -181,7 +219,6 @@ class _Flattener(HTMLParser):
         self.texts.append(data)
 
     def finish(self) -> list[dict]:
-        self.close()
         while self.stack:
             self._close_until(self.stack[-1])
         return self.out
