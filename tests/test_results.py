@@ -20,6 +20,7 @@ CASES = [
     (M.clean_sheets, M.CLEAN_SHEETS_SQL),
     (M.manager_club_record, M.MANAGER_CLUB_RECORD_SQL),
     (M.capacity_vs_points, M.CAPACITY_VS_POINTS_SQL),
+    (M.fixture_coverage, M.FIXTURE_COVERAGE_SQL),
 ]
 
 

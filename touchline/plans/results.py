@@ -410,6 +410,59 @@ LEFT JOIN rec ON rec.club = c.name
 """
 
 
+def fixture_coverage(data: LeagueData) -> DataFrame:
+    """Per season: fixtures, and how many have club rows, player rows, goals and stored reports."""
+    from touchline.sources.pages import is_report
+
+    def flag(ids: DataFrame, name: str) -> DataFrame:
+        return ids.where(F.col("match_id").isNotNull()).distinct().withColumn(name, F.lit(True))
+
+    reports = data.page_store.where(is_report(F.col("url"))).select(
+        F.regexp_extract("url", r"/matches/(\d+)/", 1).try_cast("bigint").alias("match_id")
+    )
+    fx = data.fixture.select("match_id", season_of("date").alias("season"))
+    for name, ids in (
+        ("cs", data.club_stat.select("match_id")), ("ps", data.player_stat.select("match_id")),
+        ("g", data.goal.select("match_id")), ("rep", reports),
+    ):
+        fx = fx.join(flag(ids, name), "match_id", "left")
+    has = {c: F.coalesce(F.col(c), F.lit(False)) for c in ("cs", "ps", "g", "rep")}
+    return totals_by(
+        fx, ["season"],
+        fixtures=F.count(F.lit(1)),
+        with_club_stats=F.count_if(has["cs"]), with_player_stats=F.count_if(has["ps"]),
+        with_goals=F.count_if(has["g"]), with_report=F.count_if(has["rep"]),
+        report_only=F.count_if(has["rep"] & ~has["cs"]),
+    )
+
+
+FIXTURE_COVERAGE_SQL = """
+WITH rep AS (
+  SELECT DISTINCT TRY_CAST(regexp_extract(url, '/matches/([0-9]+)/', 1) AS BIGINT) AS match_id
+  FROM page_store WHERE url LIKE '%/matches/%'
+), f AS (
+  SELECT f.match_id,
+         CAST(CASE WHEN month(f.date) >= 7 THEN year(f.date) ELSE year(f.date) - 1 END AS INTEGER) AS season,
+         f.match_id IN (SELECT match_id FROM club_stat WHERE match_id IS NOT NULL) AS cs,
+         f.match_id IN (SELECT match_id FROM player_stat WHERE match_id IS NOT NULL) AS ps,
+         f.match_id IN (SELECT match_id FROM goal WHERE match_id IS NOT NULL) AS g,
+         f.match_id IN (SELECT match_id FROM rep WHERE match_id IS NOT NULL) AS r
+  FROM fixture f
+)
+SELECT season, CAST(COUNT(*) AS BIGINT) AS fixtures,
+       CAST(SUM(CASE WHEN cs THEN 1 ELSE 0 END) AS BIGINT) AS with_club_stats,
+       CAST(SUM(CASE WHEN ps THEN 1 ELSE 0 END) AS BIGINT) AS with_player_stats,
+       CAST(SUM(CASE WHEN g THEN 1 ELSE 0 END) AS BIGINT) AS with_goals,
+       CAST(SUM(CASE WHEN r THEN 1 ELSE 0 END) AS BIGINT) AS with_report,
+       CAST(SUM(CASE WHEN r AND NOT cs THEN 1 ELSE 0 END) AS BIGINT) AS report_only
+FROM f GROUP BY season
+"""
+
+
+def run_fixture_coverage(spark: SparkSession, path: str) -> DataFrame:
+    return fixture_coverage(LeagueData.load(spark, path))
+
+
 def run_match_results(spark: SparkSession, path: str) -> DataFrame:
     return match_results(LeagueData.load(spark, path))
 
