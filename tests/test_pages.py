@@ -114,7 +114,10 @@ def data(spark):
 def test_flattener_decodes_and_survives_broken_markup():
     rows = flatten_page(1, "<div class='a b'>x &amp; y<br><span>z&#39;s</span><p>one<p>two</div><table><tr><td>1<td>2")
     div = [r for r in rows if r["tag"] == "div"][0]
-    assert div["text"] == "x & yz'sonetwo" and div["cls"] == "a b"
+    assert div["cls"] == "a b" and div["text"] is None  # its text lives in the span and paragraphs
+    assert [r["text"] for r in rows if r["tag"] == "span"] == ["z's"]
+    leaf = flatten_page(2, "<div class='score'> 3 &amp; 4</div>")[0]
+    assert leaf["text"] == " 3 & 4"
     assert [r["text"] for r in rows if r["tag"] == "p"] == ["one", "two"]
     tr = [r for r in rows if r["tag"] == "tr"][0]
     assert [c["text"] for c in tr["cells"]] == ["1", "2"]

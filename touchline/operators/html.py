@@ -3,10 +3,12 @@
 Spark's XPath functions need well-formed XML, which fetched pages are not.
 This module is the one place where Python touches page text: a compiled
 regular-expression tokenizer walks each page once, inside ``mapInArrow``,
-decoding entities as HTML does, and emits one row per structural element (``table``, ``tr``, ``div``, ``span``,
-``p``, ``article``).  Each row carries what selectors need -- tag, id, class,
-attributes, decoded text, the chain of enclosing containers, the table it
-sits in, and for table rows their cells, links and icons.  Every extraction
+decoding entities as HTML does, and emits one row per structural element
+(``table``, ``tr``, ``div``, ``span``, ``p``, ``article``).  Each row carries
+what selectors need -- tag, id, class, attributes, decoded text (for rows,
+paragraphs, spans and innermost elements), the chain of enclosing
+containers, the table it sits in, and for table rows their cells, links and
+icons.  Every extraction
 rule (which table, which row, which cell, how to clean it) is then written
 with native column expressions over these rows.
 
@@ -51,12 +53,13 @@ ARROW_SCHEMA = pa.schema([
 
 class _Frame:
     __slots__ = ("tag", "attrs", "idx", "start", "table_ord", "section", "row_in_table", "row_in_section",
-                 "rows", "cells", "links", "strongs", "inner", "ancestors")
+                 "rows", "cells", "links", "strongs", "inner", "ancestors", "nested")
 
     def __init__(self, tag, attrs, idx, start, ancestors):
         self.tag, self.attrs, self.idx, self.start, self.ancestors = tag, attrs, idx, start, ancestors
         self.table_ord = self.section = self.row_in_table = self.row_in_section = None
         self.rows = 0
+        self.nested = False
         self.cells, self.links, self.strongs, self.inner = [], [], [], []
 
 
@@ -73,12 +76,10 @@ _ATTR = re.compile(r"""([^\s/>"'=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))
 _RAW_TEXT = {"script", "style"}
 
 
-def _attributes(text: str) -> list[tuple[str, str]]:
-    out = []
-    for m in _ATTR.finditer(text):
-        value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
-        out.append((m.group(1).lower(), unescape(value) if value else ""))
-    return out
+def _attributes(text: str) -> dict[str, str]:
+    if not text:
+        return {}
+    return {name.lower(): unescape(a or b or c) for name, a, b, c in _ATTR.findall(text)}
 
 
 class _Flattener:
@@ -129,9 +130,14 @@ class _Flattener:
                 })
             return
         if f.tag in EMITTED:
+            if self.stack:
+                self.stack[-1].nested = True
+            # Containers of other emitted elements leave their text to them,
+            # which keeps a page's text from being repeated at every level.
+            keep_text = f.tag in ("tr", "p", "span") or not f.nested
             self.out.append({
                 "page_id": self.page_id, "idx": f.idx, "tag": f.tag, "elem_id": f.attrs.get("id"),
-                "cls": f.attrs.get("class"), "attrs": list(f.attrs.items()), "text": text,
+                "cls": f.attrs.get("class"), "attrs": list(f.attrs.items()), "text": text if keep_text else None,
                 "ancestors": f.ancestors, "table_ord": f.table_ord, "section": f.section,
                 "row_in_table": f.row_in_table, "row_in_section": f.row_in_section,
                 "cells": f.cells if f.tag == "tr" else None,
@@ -143,28 +149,31 @@ class _Flattener:
     # -- parser callbacks ----------------------------------------------------
     def feed(self, html: str):
         pos, n = 0, len(html)
+        match, texts = _TOKEN.match, self.texts
         while pos < n:
-            m = _TOKEN.match(html, pos)
+            m = match(html, pos)
             pos = m.end()
-            if m.group(5) is not None:
-                self.handle_data(unescape(m.group(5)))
-            elif m.group(2) is not None:
-                tag = m.group(2).lower()
-                self.handle_starttag(tag, _attributes(m.group(3)))
-                if m.group(4) and tag not in VOID and self.stack and self.stack[-1].tag == tag:
+            kind = m.lastindex
+            if kind == 5:
+                text = m.group(5)
+                texts.append(unescape(text) if "&" in text else text)
+            elif kind == 4:
+                tag, attrs, slash = m.group(2, 3, 4)
+                tag = tag.lower()
+                self.handle_starttag(tag, _attributes(attrs))
+                if slash and tag not in VOID and self.stack and self.stack[-1].tag == tag:
                     self._close_until(self.stack[-1])
                 if tag in _RAW_TEXT:
                     end = html.lower().find(f"</{tag}", pos)
                     end = n if end < 0 else end
                     self.handle_data(html[pos:end])
                     pos = end
-            elif m.group(1) is not None:
+            elif kind == 1:
                 self.handle_endtag(m.group(1).lower())
             elif m.group(0) == "<":
-                self.handle_data("<")
+                texts.append("<")
 
     def handle_starttag(self, tag, attrs):
-        attrs = {k: (v if v is not None else "") for k, v in attrs}
         if tag in VOID:
             return
         if tag == "tr":
@@ -190,7 +199,7 @@ class _Flattener:
         ancestors = [
             {"tag": f.tag, "id": f.attrs.get("id"), "cls": f.attrs.get("class"), "tab": f.attrs.get("data-ui-tab")}
             for f in self.stack if f.tag in CONTAINERS
-        ]
+        ] if tag in EMITTED else None
         frame = _Frame(tag, attrs, self.count, len(self.texts), ancestors)
         self.count += 1
         table = self._nearest({"table"})
@@ -251,12 +260,13 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per structural element of every page in ``pages(page_id, html)``.
 
-    Parsing dominates the cost of every page job, so pages are spread over at
-    least as many tasks as the cluster has cores; a page store read from a
-    few large files would otherwise parse in a few tasks.
+    Parsing dominates the cost of every page job, so pages are hashed by
+    ``page_id`` over an explicit number of tasks -- at least twice the
+    cluster's cores, or the shuffle partition count if larger.  Left to
+    itself, adaptive execution would merge the page shuffle into a few large
+    partitions, since it sizes them by bytes, not by parsing work.
     """
-    pages = pages.select("page_id", "html")
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores * 2, "page_id")
+    spark = pages.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pages = pages.select("page_id", "html").repartition(tasks, "page_id")
     return pages.mapInArrow(_flatten_batches, ELEMENT_SCHEMA)

@@ -92,8 +92,8 @@ class Reports:
 
     ``skip_loaded`` lists tables whose ``match_id`` values are already loaded;
     their reports are dropped before parsing.  ``fixture`` keeps only
-    matches present in it.  The parsed elements are checkpointed so that
-    every extraction reuses one parse.
+    matches present in it.  The parsed elements are written once to the
+    session's checkpoint folder, so every extraction reuses one parse.
     """
 
     def __init__(self, data: LeagueData, skip_loaded: list[DataFrame] | None = None,
@@ -106,10 +106,16 @@ class Reports:
             index = index.join(loaded.select("match_id").distinct(), "match_id", "left_anti")
         elements = parse(index, data.page_store)
         if checkpoint:
-            from touchline.session import checkpoint_dir
+            # Parse once: write the elements as a table in the shared
+            # checkpoint folder and read them back, which also lets every
+            # later step scan only the columns it needs.
+            import uuid
 
-            checkpoint_dir(data.spark)
-            elements = elements.checkpoint(eager=True)
+            from touchline.session import scratch_path
+
+            target = scratch_path(data.spark, f"report-elements-{uuid.uuid4().hex}")
+            elements.write.parquet(target)
+            elements = data.spark.read.parquet(target)
         problems = _problems(elements, index.select("page_id", "url", "fetched_at"))
         good = index.join(problems.where(F.col("reason").isNull()).select("page_id"), "page_id", "left_semi")
         chosen = latest_per(latest_per(good, ["url"]), ["match_id"])
