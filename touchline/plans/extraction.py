@@ -351,8 +351,10 @@ def refresh_fixtures(data: LeagueData, out_path: str | None = None) -> DataFrame
 
 
 def schedule_rows_without_link(data: LeagueData) -> DataFrame:
-    """Schedule rows with no report link, which a refresh skips."""
-    return schedule_rows(data).where(F.col("match_id").isNull())
+    """Schedule rows with no report link, which a refresh skips: the page, the row and what it shows."""
+    return schedule_rows(data).where(F.col("match_id").isNull()).select(
+        "page_id", F.col("row_in_table").alias("row_no"), "date", "home_club", "away_club"
+    )
 
 
 def stadium_links(data: LeagueData) -> DataFrame:
@@ -443,3 +445,11 @@ def run_refresh_fixtures(spark: SparkSession, path: str) -> DataFrame:
 
 def run_refresh_venues(spark: SparkSession, path: str) -> DataFrame:
     return refresh_venues(LeagueData.load(spark, path))
+
+
+def run_schedule_rows_without_link(spark: SparkSession, path: str) -> DataFrame:
+    return schedule_rows_without_link(LeagueData.load(spark, path))
+
+
+def run_listing_links_without_page(spark: SparkSession, path: str) -> DataFrame:
+    return listing_links_without_page(LeagueData.load(spark, path))
