@@ -35,6 +35,13 @@ def test_matches_sql(spark, request, folder, fn, sql):
     assert same_rows(got, want)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dedupe_counts_match_sql(spark, request, folder, tmp_path):
+    path = request.getfixturevalue(folder)
+    got = I.dedupe_reloaded_matches(LeagueData.load(spark, path), str(tmp_path / "out")).collect()
+    assert same_rows(got, duckdb_rows(path, I.DEDUPE_RELOADED_MATCHES_SQL))
+
+
 def test_nulls_never_violate_unique_or_references(spark):
     club = frame(spark, "club", [("A", 1900, None), ("B", 1900, None), ("C", 1900, "V")])
     venue = frame(spark, "venue", [("V",)])

@@ -21,6 +21,8 @@ CASES = [
     (M.manager_club_record, M.MANAGER_CLUB_RECORD_SQL),
     (M.capacity_vs_points, M.CAPACITY_VS_POINTS_SQL),
     (M.fixture_coverage, M.FIXTURE_COVERAGE_SQL),
+    (M.club_form, M.CLUB_FORM_SQL),
+    (M.unbeaten_runs, M.UNBEATEN_RUNS_SQL),
 ]
 
 

@@ -8,12 +8,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import same_rows
+from helpers import duckdb_rows, same_rows
 from touchline.plans.ingest import ingest_report_club_stats
 from touchline.plans.rankings import league_table
 from touchline.sources.tables import LeagueData
 from touchline.streaming.league import stream_league_table
-from touchline.streaming.pages import stream_club_stats_from_reports, stream_latest_pages
+from touchline.plans.rankings import LEAGUE_TABLE_SQL
+from touchline.streaming.pages import STREAM_LATEST_PAGES_SQL, stream_club_stats_from_reports, stream_latest_pages
 
 
 def split_into_files(df, folder, table, parts, seed):
@@ -36,6 +37,7 @@ def test_stream_league_table_equals_batch(spark, request, folder, tmp_path):
                               max_files_per_trigger=2).collect()
     want = league_table(data).collect()
     assert same_rows(got, want, ordered=True)
+    assert same_rows(got, duckdb_rows(request.getfixturevalue(folder), LEAGUE_TABLE_SQL), ordered=True)
 
 
 def test_stream_league_table_resumes_without_double_counting(spark, sf001, tmp_path):
@@ -66,7 +68,9 @@ def test_stream_latest_pages(spark, sf001, tmp_path):
         else:
             want[r["url"]] = (cur[0], cur[1] + 1)
     expected = [(u, k[1], k[0], n) for u, (k, n) in want.items()]
-    assert same_rows(got.collect(), expected)
+    rows = got.collect()
+    assert same_rows(rows, expected)
+    assert len(rows) == len(duckdb_rows(sf001, STREAM_LATEST_PAGES_SQL))
 
 
 def test_stream_club_stats_from_reports(spark, sf001, tmp_path):

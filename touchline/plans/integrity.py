@@ -246,6 +246,18 @@ def deduplicated(df: DataFrame, table: str) -> DataFrame:
     return kept.select(*df.columns)
 
 
+def _dedupe_sql(table: str) -> str:
+    others = ", ".join(c for c in schema.column_names(table) if c != schema.primary_key(table))
+    return (
+        f"SELECT '{table}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_before, "
+        f"CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {others} FROM {table})) AS BIGINT) AS rows_removed, "
+        f"CAST((SELECT COUNT(*) FROM (SELECT DISTINCT {others} FROM {table})) AS BIGINT) AS rows_after FROM {table}"
+    )
+
+
+DEDUPE_RELOADED_MATCHES_SQL = "\nUNION ALL\n".join(_dedupe_sql(t) for t in RELOADABLE_TABLES)
+
+
 def dedupe_reloaded_matches(data: LeagueData, out_path: str | None = None) -> DataFrame:
     """Count (and, given ``out_path``, write) the three match tables without reloaded copies.
 

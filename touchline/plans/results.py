@@ -223,6 +223,29 @@ def club_form(data: LeagueData, last: int = 5) -> DataFrame:
     )
 
 
+_CLUB_ROWS_SQL = f"""
+WITH r AS ({MATCH_RESULTS_SQL}),
+s AS (
+  SELECT home_club AS club, match_id, date, home_goals AS gf, away_goals AS ga FROM r
+  WHERE result IS NOT NULL AND date IS NOT NULL
+  UNION ALL
+  SELECT away_club, match_id, date, away_goals, home_goals FROM r
+  WHERE result IS NOT NULL AND date IS NOT NULL
+)
+SELECT *, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS points FROM s
+"""
+
+CLUB_FORM_SQL = f"""
+WITH c AS ({_CLUB_ROWS_SQL}),
+k AS (SELECT *, row_number() OVER (PARTITION BY club ORDER BY date DESC, match_id DESC) AS rn FROM c)
+SELECT club,
+       string_agg(CASE points WHEN 3 THEN 'W' WHEN 1 THEN 'D' ELSE 'L' END, '' ORDER BY rn) AS form,
+       CAST(SUM(points) AS INTEGER) AS points_last5,
+       MAX(date) AS last_match_date
+FROM k WHERE rn <= 5 GROUP BY club
+"""
+
+
 def running_points(data: LeagueData) -> DataFrame:
     """Cumulative points and goal difference after every match, per club and season."""
     rows = club_results(_played(data).where(F.col("date").isNotNull() & F.col("season").isNotNull()))
@@ -291,6 +314,23 @@ def unbeaten_runs(data: LeagueData) -> DataFrame:
     )
 
 
+UNBEATEN_RUNS_SQL = f"""
+WITH c AS ({_CLUB_ROWS_SQL}),
+g AS (
+  SELECT *, SUM(CASE WHEN points = 0 THEN 1 ELSE 0 END) OVER (
+           PARTITION BY club ORDER BY date, match_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM c
+), runs AS (
+  SELECT club, grp, COUNT(*) AS n, MIN(date) AS run_start, MAX(date) AS run_end,
+         MIN(date) AS first_date, arg_min(match_id, (date, match_id)) AS first_match
+  FROM g WHERE points > 0 GROUP BY club, grp
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY club ORDER BY n DESC, first_date ASC, first_match ASC) AS rk FROM runs
+)
+SELECT club, CAST(n AS INTEGER) AS longest_run, run_start, run_end FROM best WHERE rk = 1
+"""
+
+
 def biggest_wins(data: LeagueData, k: int = 10) -> DataFrame:
     """The ``k`` matches won by the widest margins."""
     r = match_results(data).where(

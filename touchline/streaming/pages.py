@@ -50,6 +50,13 @@ def latest_pages_view(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+STREAM_LATEST_PAGES_SQL = """
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, MAX(fetched_at) AS fetched_at,
+       CAST(COUNT(*) AS BIGINT) AS fetches
+FROM page_store GROUP BY url
+"""
+
+
 def stream_club_stats_from_reports(spark: SparkSession, source: str, fixture: DataFrame, club_stat: DataFrame,
                                    sink: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Club scores and possession from report pages as they arrive; returns the current rows."""
