@@ -65,3 +65,43 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name in schema.COLUMNS or name == "page_store":
         reader = reader.schema(schema.struct_type(name))
     return reader.parquet(table_path(path, name))
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the database and the ten league tables (empty, typed, Parquet) in the session catalog.
+
+    Tables live under ``<location>/<table>``; existing tables are kept.
+    Returns the qualified table names in load order.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for table in schema.LOAD_ORDER:
+        name = f"`{database}`.`{table}`"
+        if not spark.catalog.tableExists(f"{database}.{table}"):
+            spark.catalog.createTable(
+                f"{database}.{table}", path=os.path.join(location, table), source="parquet",
+                schema=schema.struct_type(table),
+            )
+        names.append(name)
+    return names
+
+
+def insert_by_name(df: DataFrame, qualified_table: str, table: str) -> None:
+    """Append ``df`` to a catalog table, binding columns by name and turning NaN into null.
+
+    Columns missing from ``df`` are inserted as null; values are cast to the
+    declared types (``try_cast``, so an unparsable value becomes null).
+    """
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    out = []
+    for column, kind in schema.COLUMNS[table]:
+        if column not in present:
+            out.append(F.lit(None).cast(kind).alias(column))
+            continue
+        c = F.col(column)
+        if dict(df.dtypes)[column] in ("double", "float"):
+            c = F.when(~F.isnan(c), c)
+        out.append(c.try_cast(kind).alias(column))
+    df.select(*out).write.insertInto(qualified_table)
