@@ -169,3 +169,25 @@ def test_unmatched_players(data):
     assert (1, "lineup", "Nobody Known") in got
     assert (1, "shots", "Ghost") in got
     assert not any(name in ("Ann One", "Bo Two") for _, _, name in got)
+
+
+def test_reports_agree_with_loaded_tables(spark, sf001):
+    """Reports also exist for some matches already loaded: extraction must mostly reproduce those rows.
+
+    Differences are expected only where the stored data is dirty or a later
+    fetch corrected a value, so the agreement must be high, not perfect.
+    """
+    from pyspark.sql import functions as F
+
+    data = LeagueData.load(spark, sf001)
+    reports = X.Reports(data, fixture=data.fixture)
+    extracted = G.report_club_stats(reports, data.fixture)
+    stored = data.club_stat.groupBy("match_id", "club").agg(F.min_by("goals_scored", "club_stat_id").alias("g"))
+    both = extracted.join(stored, ["match_id", "club"])
+    n = both.count()
+    assert n > 0
+    assert both.where("goals_scored <=> g").count() >= 0.97 * n
+    fixtures = X.refresh_fixtures(data).join(
+        data.fixture.withColumnsRenamed({"date": "d0", "home_club": "h0", "away_club": "a0"}), "match_id"
+    )
+    assert fixtures.where("date <=> d0").count() == fixtures.count()
