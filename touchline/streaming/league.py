@@ -1,15 +1,16 @@
 """The league table, maintained while club rows arrive as a stream.
 
 Standings count ordered pairs of rows of the same match with different
-clubs.  A match's second row may arrive batches after its first, so the rows
-seen so far are kept per match in Spark's state store
-(``applyInPandasWithState``, keyed by ``match_id``).  Each arriving row is
-paired with every row already kept for its match, in both directions, and
-the stateful step emits per-club increments: games, wins, draws, losses and
-goal-difference parts.  Increments are written per epoch; the table is their
-sum joined to the clubs, ordered as the batch table is.  The result does not
-depend on arrival order or batch boundaries because every unordered pair of
-rows is formed exactly once, when the later of the two arrives.
+clubs.  A match's second row may arrive batches after its first, so counts
+of the rows seen so far, per (club, goals), are kept per match in Spark's
+state store (``applyInPandasWithState``, keyed by ``match_id``).  Each
+arriving row is paired with the rows already seen for its match, in both
+directions and weighted by the counts, and the stateful step emits per-club
+increments: games, wins, draws, losses and goal-difference parts.
+Increments are written per epoch; the table is their sum joined to the
+clubs, ordered as the batch table is.  The result does not depend on arrival
+order or batch boundaries because every unordered pair of rows is formed
+exactly once, when the later of the two arrives.
 """
 
 from __future__ import annotations
@@ -31,38 +32,43 @@ from touchline.streaming.sources import EpochSink, run_to_end, stream_table
 DELTA_SCHEMA = (
     "club string, games long, wins long, draws long, losses long, gd_sum long, gd_pairs long"
 )
-STATE_SCHEMA = "clubs array<string>, goals array<int>"
+STATE_SCHEMA = "clubs array<string>, goals array<int>, counts array<long>"
 
 
 def _pair_increments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair each new row of one match with the rows already kept for it."""
+    """Pair each new row of one match with the rows already seen for it.
+
+    The state keeps counts per (club, goals) rather than the rows, so a match
+    that arrives many times over stays small.
+    """
+    seen: dict[tuple, int] = {}
     if state.exists:
-        clubs, goals = state.get
-        kept = list(zip(clubs, goals))
-    else:
-        kept = []
+        clubs, goals, counts = state.get
+        seen = {(c, g): n for c, g, n in zip(clubs, goals, counts)}
     totals: dict[str, list[int]] = {}
 
-    def add(club, own, other):
+    def add(club, own, other, times):
         t = totals.setdefault(club, [0, 0, 0, 0, 0, 0])
-        t[0] += 1
+        t[0] += times
         if own is not None and other is not None:
-            t[1] += own > other
-            t[2] += own == other
-            t[3] += own < other
-            t[4] += own - other
-            t[5] += 1
+            t[1] += times * (own > other)
+            t[2] += times * (own == other)
+            t[3] += times * (own < other)
+            t[4] += times * (own - other)
+            t[5] += times
 
     for pdf in batches:
         for club, g in zip(pdf["club"], pdf["goals_scored"]):
             club = None if pd.isna(club) else club
             g = None if pd.isna(g) else int(g)
-            for other_club, other_g in kept:
-                if club is not None and other_club is not None and club != other_club:
-                    add(club, g, other_g)
-                    add(other_club, other_g, g)
-            kept.append((club, g))
-    state.update(([c for c, _ in kept], [g for _, g in kept]))
+            if club is not None:
+                for (other_club, other_g), times in seen.items():
+                    if other_club is not None and other_club != club:
+                        add(club, g, other_g, times)
+                        add(other_club, other_g, g, times)
+            seen[(club, g)] = seen.get((club, g), 0) + 1
+    keys = list(seen)
+    state.update(([c for c, _ in keys], [g for _, g in keys], [seen[k] for k in keys]))
     rows = [(c, *v) for c, v in totals.items()]
     yield pd.DataFrame(rows, columns=["club", "games", "wins", "draws", "losses", "gd_sum", "gd_pairs"])
 
