@@ -191,3 +191,39 @@ def test_reports_agree_with_loaded_tables(spark, sf001):
         data.fixture.withColumnsRenamed({"date": "d0", "home_club": "h0", "away_club": "a0"}), "match_id"
     )
     assert fixtures.where("date <=> d0").count() == fixtures.count()
+
+
+LISTING = """<html><table><tbody class="league-table__tbody">
+<tr><td class="pos">1</td><td class="team" scope="row"><a href="/clubs/1/alpha/overview">Alpha</a></td></tr>
+<tr><td class="pos">2</td><td class="team" scope="row"><a href="/clubs/2/beta/overview">Beta</a></td></tr>
+<tr><td class="pos">3</td><td class="team" scope="row"><a href="/clubs/3/gamma/overview">Gamma</a></td></tr>
+</tbody></table></html>"""
+
+
+def stadium(header, facts):
+    ps = "".join(f"<p><strong>{label}</strong> {value}</p>" for label, value in facts)
+    return (f'<html><span class="club-header__club-stadium"> {header} </span>'
+            f'<article data-ui-tab="Stadium Information">{ps}<p>No label here</p></article></html>')
+
+
+def test_venue_refresh_from_listing_and_stadium_pages(spark, tmp_path):
+    site = "https://clubs.example.test"
+    rows = [
+        (1, f"{site}/tables?season=2023", dt.datetime(2023, 8, 1), LISTING),
+        (2, f"{site}/clubs/1/alpha/stadium", dt.datetime(2023, 8, 1),
+         stadium("Alpha Park, Alphaton", [("Capacity:", '"12,345"'), ("Year Opened", "1901"), ("Capacity:", "13,000")])),
+        (3, f"{site}/clubs/2/beta/stadium", dt.datetime(2023, 8, 1), stadium("Beta Road,  Betaby &amp; Co", [("Capacity:", "n/a")])),
+        (4, f"{site}/clubs/9/other/stadium", dt.datetime(2023, 8, 1), stadium("Unlisted Ground, Nowhere", [])),
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp, html string")
+    venue = frame(spark, "venue", [("Alpha Park", "Old", 1, 1800), ("Kept Ground", "Town", 5, 1950)])
+    data = LeagueData.of(spark, page_store=pages, venue=venue)
+    got = {r["name"]: tuple(r) for r in X.refresh_venues(data, str(tmp_path / "venue")).collect()}
+    assert got == {
+        "Alpha Park": ("Alpha Park", "Alphaton", 13000, 1901),
+        "Beta Road": ("Beta Road", "Betaby & Co", None, None),
+    }
+    upserted = {r["name"]: r["city"] for r in spark.read.parquet(str(tmp_path / "venue")).collect()}
+    assert upserted == {"Alpha Park": "Alphaton", "Beta Road": "Betaby & Co", "Kept Ground": "Town"}
+    missing = [r["url"] for r in X.listing_links_without_page(data).collect()]
+    assert missing == [f"{site}/clubs/3/gamma/stadium"]

@@ -350,14 +350,31 @@ def approx_distinct_scorers(data: LeagueData) -> DataFrame:
     )
 
 
-def approx_xg_quantiles(data: LeagueData) -> DataFrame:
-    """Approximate median and 90th percentile of appearance xG by position."""
+def approx_xg_quantiles(data: LeagueData, quantiles: tuple[float, float] = (0.5, 0.9)) -> DataFrame:
+    """Median and 90th percentile of appearance xG by position.
+
+    xG is a two-place decimal, so it takes at most a few thousand distinct
+    values.  Appearances are first counted per (member, xG) -- which
+    collapses even a member with a third of all rows to a few thousand rows
+    -- then per (position, xG), and each quantile is read from cumulative
+    counts: the smallest value whose cumulative count reaches ``q * n``.
+    The result is an actual xG value of the group with no rank error, at the
+    cost of sorting a few thousand rows per position.
+    """
+    per_member = data.player_stat.where(F.col("xg").isNotNull()).groupBy("member_id", "xg").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     positions = small_dimension(data.player.select("member_id", "position"))
-    rows = data.player_stat.where(F.col("xg").isNotNull()).select("member_id", "xg").join(positions, "member_id")
-    return rows.groupBy("position").agg(
-        F.count(F.lit(1)).alias("appearances"),
-        F.percentile_approx("xg", 0.5, 10000).cast("decimal(4,2)").alias("median_xg"),
-        F.percentile_approx("xg", 0.9, 10000).cast("decimal(4,2)").alias("p90_xg"),
+    per_value = per_member.join(positions, "member_id").groupBy("position", "xg").agg(F.sum("n").alias("n"))
+    ordered = Window.partitionBy("position").orderBy("xg").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.withColumn("cum", F.sum("n").over(ordered)).withColumn(
+        "total", F.sum("n").over(Window.partitionBy("position"))
+    )
+    lo, hi = quantiles
+    return ranked.groupBy("position").agg(
+        F.first("total").cast("bigint").alias("appearances"),
+        F.min(F.when(F.col("cum") >= F.col("total") * lo, F.col("xg"))).cast("decimal(4,2)").alias("median_xg"),
+        F.min(F.when(F.col("cum") >= F.col("total") * hi, F.col("xg"))).cast("decimal(4,2)").alias("p90_xg"),
     )
 
 
