@@ -117,6 +117,7 @@ class Reports:
             elements.write.parquet(target)
             elements = data.spark.read.parquet(target)
         problems = _problems(elements, index.select("page_id", "url", "fetched_at"))
+        self.rejected = problems.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
         good = index.join(problems.where(F.col("reason").isNull()).select("page_id"), "page_id", "left_semi")
         chosen = latest_per(latest_per(good, ["url"]), ["match_id"])
         self.pages = chosen.select("page_id", "url", "fetched_at", "match_id")
@@ -265,7 +266,11 @@ def scorer_name(player: Column) -> Column:
 
 def unmatched_players(data: LeagueData) -> DataFrame:
     """Names on stored reports that cannot be tied to a member who played for that side."""
-    reports = Reports(data, fixture=data.fixture)
+    return unresolved_names(Reports(data, fixture=data.fixture), data)
+
+
+def unresolved_names(reports: Reports, data: LeagueData) -> DataFrame:
+    """``(match_id, side, source, name)`` for lineup, stat and shot names of ``reports`` that do not resolve."""
     lineup = resolved_lineups(reports, data)
     lost_lineup = lineup.where(F.col("member_id").isNull() & F.col("player_name").isNotNull()).select(
         "match_id", "side", F.lit("lineup").alias("source"), F.col("player_name").alias("name")
@@ -331,7 +336,8 @@ def refresh_fixtures(data: LeagueData, out_path: str | None = None) -> DataFrame
 
     A match on a stored schedule takes the page's date and clubs (the latest
     page wins when several list it); other fixtures stay as they are.  Given
-    ``out_path``, the merged table is also written there.
+    ``out_path``, the merged table is also written there, and the schedule
+    rows skipped for lacking a report link go to ``<out_path>_rows_without_link``.
     """
     rows = schedule_rows(data).where(F.col("match_id").isNotNull())
     order = Window.partitionBy("match_id").orderBy(
@@ -346,6 +352,7 @@ def refresh_fixtures(data: LeagueData, out_path: str | None = None) -> DataFrame
     merged = kept.unionByName(fresh)
     if out_path is not None:
         merged.write.mode("overwrite").parquet(out_path)
+        schedule_rows_without_link(data).write.mode("overwrite").parquet(f"{out_path}_rows_without_link")
         merged = data.spark.read.parquet(out_path)
     return merged
 
@@ -402,11 +409,16 @@ def stadiums(data: LeagueData) -> DataFrame:
 
 
 def refresh_venues(data: LeagueData, out_path: str | None = None) -> DataFrame:
-    """Stadium rows extracted from the stored pages; given ``out_path``, venue upserted by name."""
+    """Stadium rows extracted from the stored pages.
+
+    Given ``out_path``, the venue table upserted by name is written there and
+    listing links without a stored page go to ``<out_path>_links_without_page``.
+    """
     extracted = stadiums(data)
     if out_path is not None:
         kept = data.venue.join(extracted.select("name"), "name", "left_anti")
         kept.unionByName(extracted).write.mode("overwrite").parquet(out_path)
+        listing_links_without_page(data).write.mode("overwrite").parquet(f"{out_path}_links_without_page")
     return extracted
 
 
