@@ -257,16 +257,23 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
+PAGES_PER_TASK = 500
+
+
+def page_elements(pages: DataFrame, n_pages: int | None = None) -> DataFrame:
     """One row per structural element of every page in ``pages(page_id, html)``.
 
     Parsing dominates the cost of every page job, so pages are hashed by
-    ``page_id`` over an explicit number of tasks -- at least twice the
-    cluster's cores, or the shuffle partition count if larger.  Left to
-    itself, adaptive execution would merge the page shuffle into a few large
-    partitions, since it sizes them by bytes, not by parsing work.
+    ``page_id`` over an explicit number of tasks: at least twice the
+    cluster's cores (or the shuffle partition count if larger), and enough
+    that no task holds more than :data:`PAGES_PER_TASK` pages when
+    ``n_pages`` is known -- which also bounds the HTML in one Arrow batch.
+    Left to itself, adaptive execution would merge the page shuffle into a
+    few large partitions, since it sizes them by bytes, not by parsing work.
     """
     spark = pages.sparkSession
     tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if n_pages:
+        tasks = max(tasks, -(-n_pages // PAGES_PER_TASK))
     pages = pages.select("page_id", "html").repartition(tasks, "page_id")
     return pages.mapInArrow(_flatten_batches, ELEMENT_SCHEMA)

@@ -50,8 +50,12 @@ ERROR_REASONS = ["stats_table", "score", "possession", "lineup", "summary", "sho
 # ---------------------------------------------------------------- parsing and page errors
 
 def parse(index: DataFrame, page_store: DataFrame) -> DataFrame:
-    """Element rows of the pages listed in ``index``."""
-    return page_elements(with_html(index, page_store))
+    """Element rows of the pages listed in ``index``.
+
+    The index carries no HTML, so counting it first is cheap; the count sets
+    how many tasks share the parsing.
+    """
+    return page_elements(with_html(index, page_store), n_pages=index.count())
 
 
 def _problems(elements: DataFrame, index: DataFrame) -> DataFrame:
