@@ -7,16 +7,22 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
 from touchline.session import league_session
 
+
 @pytest.fixture(scope="session")
 def spark():
     session = league_session(
         "touchline-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="touchline-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
