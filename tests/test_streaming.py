@@ -80,3 +80,29 @@ def test_stream_club_stats_from_reports(spark, sf001, tmp_path):
                                          str(tmp_path / "sink"), str(tmp_path / "ck"), max_files_per_trigger=1)
     want = ingest_report_club_stats(data).drop("club_stat_id")
     assert same_rows(got.collect(), want.collect())
+
+
+def test_late_or_broken_fetches_never_replace_newer_ones(spark, tmp_path):
+    """Fetches of one report arrive newest-complete first, then older, then newer but broken."""
+    import datetime as dt
+
+    from helpers import frame
+    from test_pages import HOST, report
+
+    schema = "page_id bigint, url string, fetched_at timestamp, html string"
+    url = f"{HOST}/matches/10/Alpha-Beta"
+    arrivals = [
+        [(3, url, dt.datetime(2023, 8, 20), report("60%", "40%"))],
+        [(2, url, dt.datetime(2023, 8, 13), report("55%", "45%"))],
+        [(4, url, dt.datetime(2023, 9, 20), report("70%", "30%", with_shots=False))],
+    ]
+    src = tmp_path / "src"
+    target = str(src / "page_store.parquet")
+    fixture = frame(spark, "fixture", [(10, dt.date(2023, 8, 12), "Alpha", "Beta")])
+    club_stat = frame(spark, "club_stat", [(1, 1, "Alpha", 0)])
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(target)
+        got = {r["club"]: float(r["possession"]) for r in
+               stream_club_stats_from_reports(spark, str(src), fixture, club_stat, sink, ck).collect()}
+        assert got == {"Alpha": 60.0, "Beta": 40.0}
