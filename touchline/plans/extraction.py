@@ -121,6 +121,10 @@ class Reports:
             elements.write.parquet(target)
             elements = data.spark.read.parquet(target)
         problems = _problems(elements, index.select("page_id", "url", "fetched_at"))
+        if checkpoint:
+            # One row per page, used by every step below: store it once too.
+            problems.write.parquet(f"{target}-pages")
+            problems = data.spark.read.parquet(f"{target}-pages")
         self.rejected = problems.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
         good = index.join(problems.where(F.col("reason").isNull()).select("page_id"), "page_id", "left_semi")
         chosen = latest_per(latest_per(good, ["url"]), ["match_id"])
