@@ -44,6 +44,7 @@ from touchline.sources.pages import (
 )
 from touchline.sources.tables import LeagueData
 
+# Reasons page_errors reports, in the order the checks are made.
 ERROR_REASONS = ["stats_table", "score", "possession", "lineup", "summary", "shots"]
 
 
