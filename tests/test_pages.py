@@ -227,3 +227,15 @@ def test_venue_refresh_from_listing_and_stadium_pages(spark, tmp_path):
     assert upserted == {"Alpha Park": "Alphaton", "Beta Road": "Betaby & Co", "Kept Ground": "Town"}
     missing = [r["url"] for r in X.listing_links_without_page(data).collect()]
     assert missing == [f"{site}/clubs/3/gamma/stadium"]
+
+
+def test_combined_ingest_appends_once_and_reports_rejects(spark, data, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    first = {r["table_name"]: r["rows_appended"] for r in G.ingest_match_reports(data, warehouse).collect()}
+    assert first == {"club_stat": 2, "player_stat": 4, "goal": 3}
+    again = {r["table_name"]: r["rows_appended"] for r in G.ingest_match_reports(data, warehouse).collect()}
+    assert again == {"club_stat": 0, "player_stat": 0, "goal": 0}
+    rejected = {(r["page_id"], r["reason"]) for r in spark.read.parquet(f"{warehouse}/rejected_pages").collect()}
+    assert {(4, "shots"), (5, "lineup")} <= rejected
+    names = {r["name"] for r in spark.read.parquet(f"{warehouse}/unresolved_names").collect()}
+    assert {"Nobody Known", "Ghost"} <= names
