@@ -1,0 +1 @@
+"""Reusable DataFrame building blocks: aggregation, constraint checks, ids, running totals, page flattening."""
