@@ -6,13 +6,14 @@ chosen by a hash of (bin, attempt), which is the same choice in every document
 (optimal densification), so two documents agree on each bin with a probability
 equal to their Jaccard similarity.  Runs of bins form band keys.
 
-Documents of equal shingle sets are one class from the start.  Within a band
-bucket only the edges from each member to a hub are candidates, so a bucket of
-n classes costs n - 1 pairs.  Every candidate is confirmed on full sets.
-Where a bucket still holds more than one component, further hubs follow, taken
-from outside its largest component; a hub that has met its whole bucket leaves
-it.  At the end every two classes that share a bucket have been compared or are
-connected, so no link is lost to a hub that happened to be dissimilar.
+Documents of equal shingle sets are one class from the start.  Each band bucket
+links its members to one hub only, the smallest class, so a bucket of n classes
+costs n - 1 candidate edges.  The smallest hub of a class orders the classes,
+which brings near copies together, and consecutive classes form tiles of bounded
+size.  A task confirms one tile, or those members of two tiles that share a
+bucket, on full sets: it compares all classes that buckets connect and returns
+as many links as span them.  So no link is lost to a hub that happened to be
+dissimilar, and no pairs of a large group ever become rows.
 """
 
 from __future__ import annotations
@@ -22,14 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import texts as tx
+from touchline.llm.sharding import with_prefix_sums
 from touchline.session import scratch_path
 
 BINS = 192
 BAND_ROWS = 6
+#: Shingles of a tile's classes together; each class counts for some more, which bounds their number.
+TILE_WEIGHT = 1_000_000
+MEMBER_WEIGHT = 600
 
 
 def _densified(bins: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -131,23 +137,72 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, set binary")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets overlap enough: 100 * intersection >= percent * union."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            for i, (a, b) in enumerate(zip(batch.column("set_x"), batch.column("set_y"))):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                at = np.searchsorted(a, b)
-                at[at == len(a)] = 0
-                common = int((a[at] == b).sum())
-                keep[i] = 100 * common >= percent * (len(a) + len(b) - common)
-            yield batch.select(["x", "y"]).filter(pa.array(keep))
-
-    # the hub's set first: rows then move to their members, which are spread evenly
-    both = (pairs.join(sets.select(F.col("id").alias("hub"), F.col("set").alias("set_x")), "hub")
-            .join(sets.select(F.col("id").alias("member"), F.col("set").alias("set_y")), "member"))
-    return both.select(F.col("hub").alias("x"), F.col("member").alias("y"), "set_x", "set_y").mapInArrow(run, "x long, y long")
+def _labels(count: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Smallest index that edges between ``x`` and ``y`` connect each of ``count`` items to."""
+    label = np.arange(count)
+    while True:
+        low = np.minimum(label[x], label[y])
+        following = label.copy()
+        np.minimum.at(following, x, low)
+        np.minimum.at(following, y, low)
+        np.minimum.at(following, label[x], low)
+        np.minimum.at(following, label[y], low)
+        following = following[following]
+        if (following == label).all():
+            return label
+        label = following
+
+
+def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links (item, first item of its component) between sets with 100 * intersection >= percent * union."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    owner, new = owner[order], np.concatenate(([True], np.diff(values[order]) != 0))
+    row = np.cumsum(new) - 1
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    step = max(1, (8 << 20) // (4 * len(sets)))
+    for start in range(0, int(row[-1]) + 1, step):
+        part = slice(*np.searchsorted(row, (start, start + step)))
+        held = np.zeros((step, len(sets)), np.float32)
+        held[row[part] - start, owner[part]] = 1
+        common += held.T @ held
+    near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    links, met = [], np.zeros(len(sets), bool)
+    for first in range(len(sets)):
+        if not met[first]:
+            met[first] = True
+            frontier = np.array([first])
+            while len(frontier):
+                frontier = np.flatnonzero(near[frontier].any(axis=0) & ~met)
+                met[frontier] = True
+                links += [(i, first) for i in frontier.tolist()]
+    return links
+
+
+def _confirmed(percent: int):
+    """For the members of one block: links between classes that buckets connect and full sets confirm."""
+    def run(key: tuple, block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        classes = np.asarray(block["class"])
+        bands = np.asarray(pc.list_flatten(block["bands"])).reshape(len(classes), -1)
+        owner = np.repeat(np.arange(len(classes)), bands.shape[1])
+        order = np.argsort(bands.ravel(), kind="stable")
+        keys, owner = bands.ravel()[order], owner[order]
+        same = np.flatnonzero(keys[1:] == keys[:-1])
+        label = _labels(len(classes), owner[same], owner[same + 1])
+        order = np.argsort(label, kind="stable")
+        column = block["set"].combine_chunks()
+        links = []
+        for group in np.split(order, np.flatnonzero(np.diff(label[order])) + 1):
+            if len(group) > 1:
+                sets = [np.frombuffer(column[i].as_buffer(), np.uint64) for i in group.tolist()]
+                links += [(classes[group[x]], classes[group[y]]) for x, y in _spanning_links(sets, percent)]
+        x, y = zip(*links) if links else ((), ())
+        return pa.table({"x": pa.array(x, pa.int64()), "y": pa.array(y, pa.int64())})
+
+    return run
 
 
 class _Steps:
@@ -203,36 +258,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = steps.store(_signatures(docs, id_column, text_column, shingle_words))
     named = rows.where("n_shingles > 0 and id is not null")
     classes = steps.store(named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("class"), F.min_by("bands", "id").alias("bands")))
-    posts = classes.select("class", "n_shingles", F.posexplode("bands").alias("band", "key")).drop("band")
-    shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    posts = steps.store(posts.join(shared, "key"))
-    members = steps.store(posts.select(F.col("class").alias("id")).distinct())
+    posts = classes.select("class", "n_shingles", F.explode("bands").alias("key"))
+    buckets = posts.groupBy("key").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    stars = steps.store(posts.join(buckets, "key"))
+    anchors = stars.groupBy("class").agg(F.min("hub").alias("anchor"), (F.first("n_shingles") + MEMBER_WEIGHT).alias("weight"))
+    tiles = steps.store(with_prefix_sums(anchors, "anchor", "weight").select("class", F.floor(F.col("before") / TILE_WEIGHT).alias("tile")))
+
+    placed = stars.select("class", "key").join(tiles, "class")
+    spread = placed.groupBy("key").agg(F.collect_set("tile").alias("others")).where(F.size("others") > 1)
+    across = placed.join(spread, "key").select("class", "tile", F.explode("others").alias("other")).where("tile <> other")
+    across = across.select("class", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")).distinct()
+    members = tiles.select("class", F.col("tile").alias("a"), F.col("tile").alias("b")).unionByName(across)
     source = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
-    sets = steps.store(_sets(source.join(members, "id", "left_semi"), shingle_words))
-
-    links = None
-    known = members.select("id", F.col("id").alias("component"))
-    hubs_per_bucket = 1
-    while True:
-        mixed = posts.join(known.select(F.col("id").alias("class"), "component"), "class")
-        counts = mixed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-        largest = counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-        open_posts = steps.store(mixed.join(largest.where("parts > 1").drop("parts"), "key"))
-        if open_posts.isEmpty():
-            break
-        order = Window.partitionBy("key").orderBy(F.xxhash64("class"), "class")
-        hubs = steps.store(open_posts.where("component <> largest").withColumn("rank", F.row_number().over(order))
-                           .where(F.col("rank") <= hubs_per_bucket)
-                           .select("key", F.col("class").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col("component").alias("hub_component")))
-        pairs = (open_posts.join(hubs, "key").where("component <> hub_component")
-                 .where(100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size"))
-                 .select("hub", F.col("class").alias("member")).distinct())
-        found = steps.store(_confirmed(pairs, sets, percent))
-        posts = steps.store(open_posts.join(hubs.select("key", F.col("hub").alias("class")), ["key", "class"], "left_anti")
-                            .select("class", "n_shingles", "key"))
-        links = found if links is None else links.unionByName(found)
-        known = steps.store(components(members, links, steps.store))
-        hubs_per_bucket *= 8
+    full = _sets(source.join(tiles.select(F.col("class").alias("id")), "id", "left_semi"), shingle_words)
+    full = full.withColumnRenamed("id", "class").join(classes.select("class", "bands"), "class")
+    links = members.join(full, "class").groupBy("a", "b").applyInArrow(_confirmed(percent), "x long, y long")
+    known = components(tiles.select(F.col("class").alias("id")), steps.store(links), steps.store)
 
     groups = named.select("id", "set_a", "set_b", "n_shingles").join(classes.drop("bands"), ["set_a", "set_b", "n_shingles"])
     groups = groups.join(known.select(F.col("id").alias("class"), "component"), "class", "left")
