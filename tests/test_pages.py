@@ -239,3 +239,27 @@ def test_combined_ingest_appends_once_and_reports_rejects(spark, data, tmp_path)
     assert {(4, "shots"), (5, "lineup")} <= rejected
     names = {r["name"] for r in spark.read.parquet(f"{warehouse}/unresolved_names").collect()}
     assert {"Nobody Known", "Ghost"} <= names
+
+
+def test_empty_home_tables_keep_their_side_and_nested_scores_their_text(spark):
+    """A home side without shots or statistics must not hand its place to the away side."""
+    html = (
+        '<html><body><div class="scorebox"><div class="score"><span>0</span></div><div class="score"><div>1</div></div></div>'
+        '<div id="team_stats"><table><tr><th colspan="2">Possession</th></tr>'
+        "<tr><td><strong>50%</strong></td><td><strong>50%</strong></td></tr></table></div>"
+        + lineup("a", "Alpha", [("Ann One", False)], []) + lineup("b", "Beta", [("Dee Four", False)], [])
+        + stat_table("stats_1_summary", []) + stat_table("stats_2_summary", [("Dee Four", {"minutes": "90", "goals": "1"}, "")])
+        + '<div id="all_shots"><table class="stats_table" id="shots_all"><tbody></tbody></table>' + shot_table("shots_1", [])
+        + shot_table("shots_2", [("80", "Dee Four", "0.30", "Goal", "", "", "")]) + "</div></body></html>"
+    )
+    store = spark.createDataFrame([(1, f"{HOST}/matches/10/Alpha-Beta", dt.datetime(2023, 8, 13), html)],
+                                  "page_id bigint, url string, fetched_at timestamp, html string")
+    data = LeagueData.of(
+        spark, page_store=store, fixture=frame(spark, "fixture", [(10, dt.date(2023, 8, 12), "Alpha", "Beta")]),
+        club_member=frame(spark, "club_member", [(5, "Ann One", None, None, "Alpha"), (6, "Dee Four", None, None, "Beta")]),
+        club_stat=frame(spark, "club_stat", []), player_stat=frame(spark, "player_stat", []), goal=frame(spark, "goal", []))
+    reports = X.Reports(data)
+    assert {(r["side"], r["player_name"]) for r in X.stat_cells(reports).collect()} == {(1, "Dee Four")}
+    assert [(r["side"], r["player"]) for r in X.shots(reports).collect()] == [(1, "Dee Four")]
+    assert [(r["club"], r["scorer_id"]) for r in G.ingest_report_goals(data, reports).collect()] == [("Beta", 6)]
+    assert {(r["club"], r["goals_scored"]) for r in G.ingest_report_club_stats(data, reports).collect()} == {("Alpha", 0), ("Beta", 1)}

@@ -27,7 +27,7 @@ def jobs() -> dict:
     for name in MODULES:
         module = importlib.import_module(name)
         for attr in dir(module):
-            if attr.startswith("run_"):
+            if attr.startswith("run_") and attr != "run_to_end":
                 found[attr[len("run_"):]] = getattr(module, attr)
     return found
 

@@ -130,10 +130,10 @@ class _Flattener:
                 })
             return
         if f.tag in EMITTED:
-            if self.stack:
+            # Containers of tables, rows and paragraphs leave their text to
+            # them, which keeps a page's text from being repeated at every level.
+            if self.stack and (f.nested or f.tag in ("table", "tr", "p", "article")):
                 self.stack[-1].nested = True
-            # Containers of other emitted elements leave their text to them,
-            # which keeps a page's text from being repeated at every level.
             keep_text = f.tag in ("tr", "p", "span") or not f.nested
             self.out.append({
                 "page_id": self.page_id, "idx": f.idx, "tag": f.tag, "elem_id": f.attrs.get("id"),

@@ -15,6 +15,8 @@ fetch of each url counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from touchline.functions.elements import (
 )
 from touchline.operators.html import page_elements
 from touchline.schema import STAT_FAMILY_ORDER
+from touchline.session import scratch_path
 from touchline.sources.pages import (
     is_listing,
     is_report,
@@ -114,10 +117,6 @@ class Reports:
             # Parse once: write the elements as a table in the shared
             # checkpoint folder and read them back, which also lets every
             # later step scan only the columns it needs.
-            import uuid
-
-            from touchline.session import scratch_path
-
             target = scratch_path(data.spark, f"report-elements-{uuid.uuid4().hex}")
             elements.write.parquet(target)
             elements = data.spark.read.parquet(target)
@@ -167,9 +166,11 @@ def _data_rows(e: DataFrame, with_class: bool) -> DataFrame:
     return rows
 
 
-def _side_by_table_order(df: DataFrame, keys: list[str]) -> Column:
+def _with_side(rows: DataFrame, tables: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the side of their table: the first of a page's ``tables`` per key is home, empty or not."""
     first = F.min("table_ord").over(Window.partitionBy(*keys))
-    return F.when(F.col("table_ord") == first, 0).otherwise(1)
+    sides = tables.select("page_id", "table_ord", F.when(F.col("table_ord") == first, 0).otherwise(1).alias("side"))
+    return rows.join(sides, ["page_id", "table_ord"])
 
 
 def stat_rows(reports: Reports) -> DataFrame:
@@ -179,7 +180,8 @@ def stat_rows(reports: Reports) -> DataFrame:
     rows = _data_rows(e, with_class=False).withColumn("_table", table).where(
         has_class("stats_table", F.col("_table.cls"))
     ).withColumn("family", _family_of(F.col("_table.id"))).where(F.col("family").isNotNull())
-    rows = rows.withColumn("side", _side_by_table_order(rows, ["page_id", "family"]).cast("int"))
+    tables = e.where(is_tag("table") & has_class("stats_table")).withColumn("family", _family_of(F.col("elem_id")))
+    rows = _with_side(rows, tables.where(F.col("family").isNotNull()), ["page_id", "family"])
     order = Window.partitionBy("page_id", "table_ord").orderBy("idx")
     return rows.select(
         "match_id", "side", "family",
@@ -209,7 +211,9 @@ def shots(reports: Reports) -> DataFrame:
         inside("div", id="all_shots") & has_class("stats_table", F.col("_table.cls"))
         & F.col("_table.id").contains("shots") & ~F.col("_table.id").contains("all")
     )
-    rows = rows.withColumn("side", _side_by_table_order(rows, ["page_id"]).cast("int"))
+    tables = e.where(is_tag("table") & inside("div", id="all_shots") & has_class("stats_table")
+                     & F.col("elem_id").contains("shots") & ~F.col("elem_id").contains("all"))
+    rows = _with_side(rows, tables, ["page_id"])
     order = Window.partitionBy("page_id", "table_ord").orderBy("idx")
     return rows.select(
         "match_id", "side", (F.row_number().over(order) - 1).cast("int").alias("row_no"),
@@ -420,13 +424,17 @@ def stadiums(data: LeagueData) -> DataFrame:
 def refresh_venues(data: LeagueData, out_path: str | None = None) -> DataFrame:
     """Stadium rows extracted from the stored pages.
 
-    Given ``out_path``, the venue table upserted by name is written there and
+    Given ``out_path``, the venue table upserted by name (one row for a stadium
+    that several clubs share, the fullest) is written there and
     listing links without a stored page go to ``<out_path>_links_without_page``.
     """
     extracted = stadiums(data)
     if out_path is not None:
-        kept = data.venue.join(extracted.select("name"), "name", "left_anti")
-        kept.unionByName(extracted).write.mode("overwrite").parquet(out_path)
+        fresh = extracted.where(F.col("name").isNotNull())
+        best = Window.partitionBy("name").orderBy(F.desc_nulls_last("capacity"), F.desc_nulls_last("year_opened"), "city")
+        fresh = fresh.withColumn("_n", F.row_number().over(best)).where("_n = 1").drop("_n")
+        kept = data.venue.join(fresh.select("name"), "name", "left_anti")
+        kept.unionByName(fresh).write.mode("overwrite").parquet(out_path)
         listing_links_without_page(data).write.mode("overwrite").parquet(f"{out_path}_links_without_page")
     return extracted
 
@@ -461,11 +469,13 @@ def run_extract_report_links(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_refresh_fixtures(spark: SparkSession, path: str) -> DataFrame:
-    return refresh_fixtures(LeagueData.load(spark, path))
+    """Refresh into a fresh folder under the session's checkpoint location."""
+    return refresh_fixtures(LeagueData.load(spark, path), scratch_path(spark, f"fixture-{uuid.uuid4().hex}"))
 
 
 def run_refresh_venues(spark: SparkSession, path: str) -> DataFrame:
-    return refresh_venues(LeagueData.load(spark, path))
+    """Refresh into a fresh folder under the session's checkpoint location."""
+    return refresh_venues(LeagueData.load(spark, path), scratch_path(spark, f"venue-{uuid.uuid4().hex}"))
 
 
 def run_schedule_rows_without_link(spark: SparkSession, path: str) -> DataFrame:

@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all nodes share; a local one would lose intermediate tables")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-checkpoints-"))
     return sc.getCheckpointDir()
 
