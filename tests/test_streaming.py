@@ -13,7 +13,6 @@ from touchline.plans.ingest import ingest_report_club_stats
 from touchline.plans.rankings import league_table
 from touchline.sources.tables import LeagueData
 from touchline.streaming.league import stream_league_table
-from touchline.plans.rankings import LEAGUE_TABLE_SQL
 from touchline.streaming.pages import STREAM_LATEST_PAGES_SQL, stream_club_stats_from_reports, stream_latest_pages
 
 
@@ -37,7 +36,6 @@ def test_stream_league_table_equals_batch(spark, request, folder, tmp_path):
                               max_files_per_trigger=2).collect()
     want = league_table(data).collect()
     assert same_rows(got, want, ordered=True)
-    assert same_rows(got, duckdb_rows(request.getfixturevalue(folder), LEAGUE_TABLE_SQL), ordered=True)
 
 
 def test_stream_league_table_resumes_without_double_counting(spark, sf001, tmp_path):

@@ -298,10 +298,10 @@ LIMIT 20
 def goal_share(data: LeagueData) -> DataFrame:
     """Each scorer's share of the goals recorded for their club."""
     per_scorer = totals_by(data.goal, ["club", "scorer_id"], goals=F.count(F.lit(1)))
-    club_total = F.sum("goals").over(Window.partitionBy("club"))
-    return per_scorer.withColumn("club_goals", club_total.cast("bigint")).withColumn(
-        "share", safe_ratio(F.col("goals"), F.col("club_goals"))
-    )
+    per_club = totals_by(data.goal, ["club"], club_goals=F.count(F.lit(1))).withColumnRenamed("club", "_club")
+    # One row per club: joined, not windowed, so that no club's scorers meet in one task.
+    joined = per_scorer.join(small_dimension(per_club), F.col("club").eqNullSafe(F.col("_club")))
+    return joined.select("club", "scorer_id", "goals", "club_goals", safe_ratio(F.col("goals"), F.col("club_goals")).alias("share"))
 
 
 GOAL_SHARE_SQL = """

@@ -1,102 +1,38 @@
 """The league table, maintained while club rows arrive as a stream.
 
-Standings count ordered pairs of rows of the same match with different
-clubs.  A match's second row may arrive batches after its first, so counts
-of the rows seen so far, per (club, goals), are kept per match in Spark's
-state store (``applyInPandasWithState``, keyed by ``match_id``).  Each
-arriving row is paired with the rows already seen for its match, in both
-directions and weighted by the counts, and the stateful step emits per-club
-increments: games, wins, draws, losses and goal-difference parts.
-Increments are written per epoch; the table is their sum joined to the
-clubs, ordered as the batch table is.  The result does not depend on arrival
-order or batch boundaries because every unordered pair of rows is formed
-exactly once, when the later of the two arrives.
+The stream keeps one count per (match, club, goals) in Spark's state store, as
+a built-in streaming aggregation, and writes the counts that changed once per
+micro-batch.  The table is built from each key's newest count by the same code
+as the batch table, so a match whose second row arrives batches later is
+paired then, and neither arrival order nor batch boundaries matter.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from touchline.operators.aggregate import small_dimension
+from touchline.plans.rankings import club_goal_counts, standings
 from touchline.session import scratch_path
 from touchline.sources.tables import LeagueData
 from touchline.streaming.sources import EpochSink, run_to_end, stream_table
 
-DELTA_SCHEMA = (
-    "club string, games long, wins long, draws long, losses long, gd_sum long, gd_pairs long"
-)
-STATE_SCHEMA = "clubs array<string>, goals array<int>, counts array<long>"
-
-
-def _pair_increments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair each new row of one match with the rows already seen for it.
-
-    The state keeps counts per (club, goals) rather than the rows, so a match
-    that arrives many times over stays small.
-    """
-    seen: dict[tuple, int] = {}
-    if state.exists:
-        clubs, goals, counts = state.get
-        seen = {(c, g): n for c, g, n in zip(clubs, goals, counts)}
-    totals: dict[str, list[int]] = {}
-
-    def add(club, own, other, times):
-        t = totals.setdefault(club, [0, 0, 0, 0, 0, 0])
-        t[0] += times
-        if own is not None and other is not None:
-            t[1] += times * (own > other)
-            t[2] += times * (own == other)
-            t[3] += times * (own < other)
-            t[4] += times * (own - other)
-            t[5] += times
-
-    for pdf in batches:
-        for club, g in zip(pdf["club"], pdf["goals_scored"]):
-            club = None if pd.isna(club) else club
-            g = None if pd.isna(g) else int(g)
-            if club is not None:
-                for (other_club, other_g), times in seen.items():
-                    if other_club is not None and other_club != club:
-                        add(club, g, other_g, times)
-                        add(other_club, other_g, g, times)
-            seen[(club, g)] = seen.get((club, g), 0) + 1
-    keys = list(seen)
-    state.update(([c for c, _ in keys], [g for _, g in keys], [seen[k] for k in keys]))
-    rows = [(c, *v) for c, v in totals.items()]
-    yield pd.DataFrame(rows, columns=["club", "games", "wins", "draws", "losses", "gd_sum", "gd_pairs"])
-
 
 def stream_league_table(spark: SparkSession, source: str, club: DataFrame, sink: str, checkpoint: str,
                         win: int = 3, draw: int = 1, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over ``<source>/club_stat.parquet`` and return the current standings."""
-    rows = stream_table(spark, source, "club_stat", max_files_per_trigger).select("match_id", "club", "goals_scored")
-    increments = rows.groupBy("match_id").applyInPandasWithState(
-        _pair_increments, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    run_to_end(increments.writeStream.outputMode("append").foreachBatch(EpochSink(sink)), checkpoint)
+    counts = club_goal_counts(stream_table(spark, source, "club_stat", max_files_per_trigger))
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(EpochSink(sink)), checkpoint)
     return league_table_view(spark, sink, club, win, draw)
 
 
 def league_table_view(spark: SparkSession, sink: str, club: DataFrame, win: int = 3, draw: int = 1) -> DataFrame:
-    totals = EpochSink(sink).read(spark).groupBy("club").agg(
-        F.sum("games").alias("games_played"), F.sum("wins").alias("wins"), F.sum("draws").alias("draws"),
-        F.sum("losses").alias("losses"), F.sum("gd_sum").alias("gd"), F.sum("gd_pairs").alias("gd_pairs"),
-    )
-    clubs = small_dimension(club.select(F.col("name").alias("club")))
-    table = totals.join(clubs, "club").where(F.col("games_played") > 0)
-    return table.select(
-        F.col("club").alias("club_name"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("games_played", "wins", "draws", "losses")],
-        (F.col("wins") * win + F.col("draws") * draw).cast("bigint").alias("points"),
-        F.when(F.col("gd_pairs") > 0, F.col("gd")).cast("bigint").alias("goal_difference"),
-    ).orderBy(F.col("points").desc(), F.col("goal_difference").desc_nulls_last(), F.col("club_name").asc())
+    """Standings from the newest count of every key; counts only grow, so the newest is the largest."""
+    counts = EpochSink(sink).read(spark).groupBy("match_id", "club", "goals_scored").agg(F.max("n").alias("n"))
+    return standings(counts, club, win, draw)
 
 
 def run_stream_league_table(spark: SparkSession, path: str) -> DataFrame:
