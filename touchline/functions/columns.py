@@ -23,6 +23,11 @@ def strip_ws(c: str | Column) -> Column:
     return F.regexp_replace(col_(c), _EDGE_WHITE_SPACE, "")
 
 
+def plain_name(c: str | Column) -> Column:
+    """A name in lower case with single spaces, for comparing spellings."""
+    return F.regexp_replace(strip_ws(F.lower(col_(c))), r"(?U)\s+", " ")
+
+
 def empty_to_null(c: str | Column) -> Column:
     c = col_(c)
     return F.when(c != "", c)
