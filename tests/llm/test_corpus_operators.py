@@ -181,6 +181,18 @@ def test_personal_data_patterns_and_consistent_labels(spark):
     assert known not in clean and "[phone]" in clean
 
 
+def test_personal_data_finds_a_number_however_it_is_grouped():
+    nothing = pd_.fit_random_field(np.zeros((0, 4), int), np.zeros(0, int), np.zeros(0, bool), *np.zeros((2, 0, 2), int))
+    text = ("Call +44 20 7946 0958. Later 020 7946 0958, in 2019 (020) 7946-0958) or 02079460958; 0044 20 79 46 09 58 too. "
+            "Not 030 7946 0958, 12345679460958 or 7946 0959.")
+    found, added = pd_.spans_of(pa.array([text]), nothing)[0]
+    assert [text[a:b] for _, a, b in found] == ["+44 20 7946 0958"]
+    assert [(k, text[a:b]) for k, a, b in added] == [("phone", n) for n in ("020 7946 0958", "(020) 7946-0958", "02079460958", "0044 20 79 46 09 58")]
+    m = pd_.Mentions()
+    m.add(0, "+44 20 7946 0958 and 030 7946 0958", [], [])
+    assert m.skip == [(3, 5), (3, 6)]  # the words that hold the last seven digits
+
+
 def test_nearest_neighbours_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(1500, 16)).astype(np.float32)

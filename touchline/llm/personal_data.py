@@ -3,19 +3,22 @@
 Patterns find well-formed e-mail addresses, IP addresses, card numbers and
 phone numbers.  The random field labels the other words that hold a digit or
 an at sign.  Its potentials come from a word's form and neighbouring words,
-from the label of the next such word, and from skip links to the last word of
-the document with the same or nearly the same digits, so one clear mention
-settles unclear ones far away.  Loopy belief propagation runs on the graphs of
-all documents of a batch at once.  What the patterns found is given evidence
-and teaches the weights; only confident labels add spans.
+from the label of the next such word, and from skip links to the last number of
+the document with nearly the same digits, however they are grouped.  Loopy
+belief propagation runs on the graphs of all documents of a batch at once.
+What the patterns found, and any other writing of the same number, is given
+evidence; only what the patterns found teaches the weights, and only confident
+labels add spans.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,9 @@ MAX_TRAINING_TEXTS = 50_000
 FEATURES = 1 << 14
 CONFIDENCE = 0.95
 ROUNDS = 8
+#: Final digits that make two numbers alike, and digits of a number that is complete without what follows.
+ALIKE_DIGITS = 7
+COMPLETE_DIGITS = 10
 
 _MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -40,6 +46,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MARKED = re.compile(r"[0-9@]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_DIGITS = re.compile(r"[0-9]+")
+_DIGIT_RUN = re.compile(r"[0-9]++(?:[\s()./\u2010-\u2015-]*+[0-9]++)*+")
 
 Span = tuple[str, int, int]
 
@@ -74,6 +82,62 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def digit_runs(text: str, start: int = 0, end: int | None = None) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
+    """Neighbouring digit groups with enough digits for a number: all their digits, and where each group ends in these and lies in the text."""
+    for run in _DIGIT_RUN.finditer(text, start, len(text) if end is None else end):
+        if run.end() - run.start() < ALIKE_DIGITS:
+            continue
+        parts = [m.span() for m in _DIGITS.finditer(text, run.start(), run.end())]
+        digits = "".join(text[a:b] for a, b in parts)
+        if len(digits) >= ALIKE_DIGITS:
+            yield digits, [(size, a, b) for size, (a, b) in zip(accumulate(b - a for a, b in parts), parts)]
+
+
+def repeated_spans(text: str, found: list[Span]) -> list[Span]:
+    """Other writings of the phone and card numbers in ``found``: grouped otherwise, or a phone number without its first digits.
+
+    A short form counts only where no other digits lead up to it; these would make it another number.
+    """
+    known: dict[str, list[tuple[str, str]]] = {}
+    for kind, a, b in found:
+        if kind not in ("phone", "card"):
+            continue
+        numbers = {_NOT_DIGIT.sub("", text[a:b])}
+        if kind == "phone":
+            numbers.add(_NOT_DIGIT.sub("", text[a:b].replace("(0)", "")))
+            # a pattern may have taken in a number that follows
+            numbers |= {digits[:size] for digits, groups in digit_runs(text, a, b) for size, *_ in groups if size >= COMPLETE_DIGITS}
+        for number in numbers:
+            known.setdefault(number[-ALIKE_DIGITS:], []).append((number, kind))
+    if not known:
+        return []
+    taken = sorted((a, b) for _, a, b in found)
+    reach = list(np.maximum.accumulate([b for _, b in taken]))
+    spans: list[Span] = []
+    for digits, groups in digit_runs(text):
+        done = free = 0
+        for last, (size, _, end) in enumerate(groups):
+            best = None
+            for number, kind in known.get(digits[max(size - ALIKE_DIGITS, 0):size], ()):
+                for first in range(last, -1, -1):
+                    own = digits[groups[first - 1][0] if first else 0:size].lstrip("0")
+                    if not number.endswith(own):
+                        break
+                    whole = own == number or kind == "phone" and len(own) >= (ALIKE_DIGITS if first == free else COMPLETE_DIGITS)
+                    if whole and (best is None or first < best[0]):
+                        best = first, kind
+            if best is None:
+                continue
+            start = groups[best[0]][1]
+            if start > 0 and text[start - 1] == "(" and ")" in text[start:end]:
+                start -= 1
+            before = bisect_right(taken, (end - 1, len(text))) - 1
+            if start >= done and (before < 0 or reach[before] <= start):
+                spans.append((best[1], start, end))
+                done, free = end, last + 1
+    return spans
+
+
 def _form(word: str) -> str:
     """Digits as 9, runs of letters as a, everything else as it is."""
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word[:40]))
@@ -86,12 +150,15 @@ class Mentions:
         self.text: list[int] = []
         self.span: list[tuple[int, int]] = []
         self.label: list[int] = []
+        self.repeat: list[bool] = []
         self.features: list[tuple[int, int, int, int]] = []
         self.next: list[tuple[int, int]] = []
         self.skip: list[tuple[int, int]] = []
 
-    def add(self, number: int, text: str, spans: list[Span]) -> None:
-        covered = sorted((a, b, KINDS.index(k) + 1) for k, a, b in spans)
+    def add(self, number: int, text: str, spans: list[Span], repeats: list[Span]) -> None:
+        """Add a text, given what the patterns found in it and other writings of that."""
+        covered = sorted((a, b, KINDS.index(k) + 1, again) for part, again in ((spans, False), (repeats, True)) for k, a, b in part)
+        base = len(self.text)
         last: dict[str, int] = {}
         before, previous_word, at = -1, "", 0
         words = [m.span() for m in _WORD.finditer(text)]
@@ -103,23 +170,45 @@ class Mentions:
             node = len(self.text)
             while at < len(covered) and covered[at][1] <= a:
                 at += 1
-            label = next((k for s, e, k in covered[at:at + 8] if s < b and e > a), 0)
+            label, again = next(((k, r) for s, e, k, r in covered[at:at + 8] if s < b and e > a), (0, False))
             after = text[slice(*words[i + 1])] if i + 1 < len(words) else ""
             form = _form(word)
             parts = (form, "core " + form.strip(".,;:!?\"'()[]|*$%&#"), "after " + previous_word.lower()[-12:], "before " + after.lower()[:12])
             self.text.append(number)
             self.span.append((a, b))
             self.label.append(label)
+            self.repeat.append(again)
             self.features.append(tuple(zlib.crc32(p.encode("utf-8", "replace")) % FEATURES for p in parts))
             if before >= 0:
                 self.next.append((before, node))
-            digits = _NOT_DIGIT.sub("", word)
-            key = word.lower() if "@" in word else digits[-7:] if len(digits) >= 7 else ""
-            if key:
+            if "@" in word:
+                key = word.lower()
                 if last.get(key, node) not in (node, before):
                     self.skip.append((last[key], node))
                 last[key] = node
             before, previous_word = node, word
+        self._link_numbers(base, text)
+
+    def _link_numbers(self, base: int, text: str) -> None:
+        """Link each word of a number to the last number before it that ends in the same digits; a word has one link at most."""
+        ends = [b for _, b in self.span[base:]]
+        chained, linked = set(self.next[-len(ends):]), {b for _, b in self.skip[-len(ends):]}
+        last: dict[str, int] = {}
+        for digits, groups in digit_runs(text):
+            first = 0
+            for size, start, _ in groups:
+                if size < ALIKE_DIGITS:
+                    continue
+                while groups[first][0] <= size - ALIKE_DIGITS:
+                    first += 1
+                low, high = (base + bisect_right(ends, a) for a in (groups[first][1], start))
+                key = digits[size - ALIKE_DIGITS:size]
+                other = last.get(key, high)
+                for node in range(low, high + 1) if other < low else ():
+                    if node not in linked and (other, node) not in chained:
+                        self.skip.append((other, node))
+                        linked.add(node)
+                last[key] = high
 
 
 @dataclass(frozen=True)
@@ -154,9 +243,13 @@ class RandomField:
         return own / own.sum(axis=1, keepdims=True)
 
 
-def fit_random_field(features: np.ndarray, label: np.ndarray, chain: np.ndarray, skip: np.ndarray,
+def fit_random_field(features: np.ndarray, label: np.ndarray, repeat: np.ndarray, chain: np.ndarray, skip: np.ndarray,
                      steps: int = 150, rate: float = 0.1, penalty: float = 1e-4) -> RandomField:
-    """Fit all potentials by pseudo-likelihood: each label given its neighbours' labels."""
+    """Fit all potentials by pseudo-likelihood: each label given its neighbours' labels.
+
+    Words of a ``repeat`` count as neighbours only: they are known from the
+    number they repeat, so their own form proves nothing.
+    """
     labels = len(KINDS) + 1
     theta = [np.zeros((FEATURES, labels)), np.zeros((labels, labels)), np.zeros((labels, labels))]
     moments = [(np.zeros_like(t), np.zeros_like(t)) for t in theta]
@@ -170,6 +263,7 @@ def fit_random_field(features: np.ndarray, label: np.ndarray, chain: np.ndarray,
         np.add.at(score, skip[:, 1], link[label[skip[:, 0]]])
         chance = np.exp(score - score.max(axis=1, keepdims=True))
         error = (chance / chance.sum(axis=1, keepdims=True) - truth) / len(label)
+        error[repeat] = 0
         slopes = [np.zeros_like(t) for t in theta]
         for column in features.T:
             np.add.at(slopes[0], column, error)
@@ -202,22 +296,23 @@ def learn_personal_data(docs: DataFrame, text_column: str = "text", max_texts: i
             m = Mentions()
             for i in _marked(column).tolist():
                 text = column[i].as_py()
-                m.add(i, text, pattern_spans(text))
+                spans = pattern_spans(text)
+                m.add(i, text, spans, repeated_spans(text, spans))
             before = dict((b, a) for a, b in m.next)
             linked = dict((b, a) for a, b in m.skip)
             yield pa.RecordBatch.from_arrays([
-                pa.array(m.features, pa.list_(pa.int32())), pa.array(m.label, pa.int32()),
+                pa.array(m.features, pa.list_(pa.int32())), pa.array(m.label, pa.int32()), pa.array(m.repeat, pa.bool_()),
                 pa.array([i - before.get(i, i) for i in range(len(m.text))], pa.int32()),
-                pa.array([i - linked.get(i, i) for i in range(len(m.text))], pa.int32())], ["features", "label", "before", "linked"])
+                pa.array([i - linked.get(i, i) for i in range(len(m.text))], pa.int32())], ["features", "label", "repeat", "before", "linked"])
 
-    rows = texts.where(part).mapInArrow(run, "features array<int>, label int, before int, linked int").toArrow().combine_chunks()
+    rows = texts.where(part).mapInArrow(run, "features array<int>, label int, repeat boolean, before int, linked int").toArrow().combine_chunks()
     features = np.asarray(pc.list_flatten(rows["features"])).reshape(-1, 4)
     links = []
     for name in ("before", "linked"):
         step = np.asarray(rows[name])
         own = np.flatnonzero(step)
         links.append(np.stack((own - step[own], own), axis=1))
-    return fit_random_field(features, np.asarray(rows["label"]), *links)
+    return fit_random_field(features, np.asarray(rows["label"]), np.asarray(rows["repeat"], bool), *links)
 
 
 def _added(m: Mentions, field: RandomField, texts: dict[int, str]) -> dict[int, list[Span]]:
@@ -243,12 +338,16 @@ def _added(m: Mentions, field: RandomField, texts: dict[int, str]) -> dict[int,
 
 def spans_of(column: pa.Array, field: RandomField) -> dict[int, tuple[list[Span], list[Span]]]:
     """Pattern spans and added spans of the texts that have any, by position."""
-    m, texts, base = Mentions(), {}, {}
+    m, texts, base, repeats = Mentions(), {}, {}, {}
     for i in _marked(column).tolist():
         texts[i] = column[i].as_py()
         base[i] = pattern_spans(texts[i])
-        m.add(i, texts[i], base[i])
+        repeats[i] = repeated_spans(texts[i], base[i])
+        m.add(i, texts[i], base[i], repeats[i])
     added = _added(m, field, texts)
+    for i, spans in repeats.items():
+        if spans:
+            added[i] = sorted(spans + added.get(i, []), key=lambda s: s[1])
     return {i: (spans, added.get(i, [])) for i, spans in base.items() if spans or i in added}
 
 
@@ -256,7 +355,7 @@ def personal_data(docs: DataFrame, field: RandomField, id_column: str = "doc_id"
     """Per row of ``docs``: the id, ``found`` and ``added`` spans (kind, start, end in code points, end exclusive).
 
     ``found`` holds what the patterns match, by kind and position; ``added``
-    what the random field labels besides.  Null and empty texts have none.
+    other writings of these numbers and what the random field labels besides.  Null and empty texts have none.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
