@@ -193,6 +193,21 @@ def test_personal_data_finds_a_number_however_it_is_grouped():
     assert m.skip == [(3, 5), (3, 6)]  # the words that hold the last seven digits
 
 
+def test_one_clear_number_settles_all_similar_ones():
+    labels = len(pd_.KINDS) + 1
+    field = pd_.RandomField(np.zeros((pd_.FEATURES, labels)), np.zeros((labels, labels)), 8 * np.eye(labels))
+    text = "+1 202-555-0101" + "".join(f" or {i}-555-0101" for i in range(300, 340))
+    chain = "1 " * 60
+    for whole in (text, " or ".join(reversed(text.split(" or ")))):
+        m = pd_.Mentions()
+        m.add(0, whole, pd_.pattern_spans(whole), [])
+        assert field.marginals(m)[:, pd_.KINDS.index("phone") + 1].min() > 0.95
+    m = pd_.Mentions()
+    m.add(0, "+1 202-555-0101 " + chain, [("phone", 0, 15)], [])
+    near = pd_.RandomField(field.unary, field.link, field.chain)
+    assert near.marginals(m)[-1].argmax() == pd_.KINDS.index("phone") + 1
+
+
 def test_nearest_neighbours_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(1500, 16)).astype(np.float32)

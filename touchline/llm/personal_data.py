@@ -3,9 +3,10 @@
 Patterns find well-formed e-mail addresses, IP addresses, card numbers and
 phone numbers.  The random field labels the other words that hold a digit or
 an at sign.  Its potentials come from a word's form and neighbouring words,
-from the label of the next such word, and from skip links to the last number of
-the document with nearly the same digits, however they are grouped.  Loopy
-belief propagation runs on the graphs of all documents of a batch at once.
+from the label of the next such word, and from skip links to the first number
+of the document with nearly the same digits, however they are grouped; so any
+two such numbers are two links apart.  Loopy belief propagation runs on the
+graphs of all documents of a batch at once, until no message changes.
 What the patterns found, and any other writing of the same number, is given
 evidence; only what the patterns found teaches the weights, and only confident
 labels add spans.
@@ -33,7 +34,9 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_TRAINING_TEXTS = 50_000
 FEATURES = 1 << 14
 CONFIDENCE = 0.95
-ROUNDS = 8
+#: Largest change of a message that counts as none, and rounds after which changes are halved, again and again, so that messages that swing settle.
+SETTLED = 1e-3
+SWING_ROUNDS = 100
 #: Final digits that make two numbers alike, and digits of a number that is complete without what follows.
 ALIKE_DIGITS = 7
 COMPLETE_DIGITS = 10
@@ -159,7 +162,7 @@ class Mentions:
         """Add a text, given what the patterns found in it and other writings of that."""
         covered = sorted((a, b, KINDS.index(k) + 1, again) for part, again in ((spans, False), (repeats, True)) for k, a, b in part)
         base = len(self.text)
-        last: dict[str, int] = {}
+        addresses: dict[str, int] = {}
         before, previous_word, at = -1, "", 0
         words = [m.span() for m in _WORD.finditer(text)]
         for i, (a, b) in enumerate(words):
@@ -182,18 +185,17 @@ class Mentions:
             if before >= 0:
                 self.next.append((before, node))
             if "@" in word:
-                key = word.lower()
-                if last.get(key, node) not in (node, before):
-                    self.skip.append((last[key], node))
-                last[key] = node
+                other = addresses.setdefault(word.lower(), node)
+                if other not in (node, before):
+                    self.skip.append((other, node))
             before, previous_word = node, word
         self._link_numbers(base, text)
 
     def _link_numbers(self, base: int, text: str) -> None:
-        """Link each word of a number to the last number before it that ends in the same digits; a word has one link at most."""
+        """Link each word of a number to the first number that ends in the same digits; a word has one link at most."""
         ends = [b for _, b in self.span[base:]]
         chained, linked = set(self.next[-len(ends):]), {b for _, b in self.skip[-len(ends):]}
-        last: dict[str, int] = {}
+        numbers: dict[str, int] = {}
         for digits, groups in digit_runs(text):
             first = 0
             for size, start, _ in groups:
@@ -202,13 +204,11 @@ class Mentions:
                 while groups[first][0] <= size - ALIKE_DIGITS:
                     first += 1
                 low, high = (base + bisect_right(ends, a) for a in (groups[first][1], start))
-                key = digits[size - ALIKE_DIGITS:size]
-                other = last.get(key, high)
+                other = numbers.setdefault(digits[size - ALIKE_DIGITS:size], high)
                 for node in range(low, high + 1) if other < low else ():
                     if node not in linked and (other, node) not in chained:
                         self.skip.append((other, node))
                         linked.add(node)
-                last[key] = high
 
 
 @dataclass(frozen=True)
@@ -233,11 +233,17 @@ class RandomField:
         n, k = len(chain), len(skip)
         back = np.concatenate((np.arange(n, 2 * n), np.arange(n), np.arange(2 * n + k, 2 * n + 2 * k), np.arange(2 * n, 2 * n + k)))
         message = np.zeros((len(source), own.shape[1]))
-        for _ in range(ROUNDS if len(source) else 0):
+        active, rounds = np.arange(len(source)), 0
+        text = np.array(m.text)[source]
+        while len(active):
             belief = own.copy()
-            np.add.at(belief, target, message)
-            message = np.logaddexp.reduce((belief[source] - message[back])[:, :, None] + factor, axis=1)
-            message -= message.max(axis=1, keepdims=True)
+            np.add.at(belief, target[active], message[active])
+            new = np.logaddexp.reduce((belief[source[active]] - message[back[active]])[:, :, None] + factor[active], axis=1)
+            new -= new.max(axis=1, keepdims=True)
+            change = (new - message[active]) * 0.5 ** (rounds // SWING_ROUNDS)
+            message[active] += change
+            moving = np.unique(text[active[np.abs(change).max(axis=1) > SETTLED]])
+            active, rounds = active[np.isin(text[active], moving)], rounds + 1
         np.add.at(own, target, message)
         own = np.exp(own - own.max(axis=1, keepdims=True))
         return own / own.sum(axis=1, keepdims=True)
