@@ -164,6 +164,21 @@ def test_licence_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in rows} == {(0, "Apache-2.0"), (1, "ISC"), (5, "Apache-2.0"), (5, "MIT")}
 
 
+def test_licence_notices_inside_longer_passages(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")
+    texts = [
+        "We wrote this tool for our own weekly reports and share it. " + gnu.format("").replace("\n *", "") + " Please tell us about any mistakes that you find in it.",
+        "/*\n * report.c - weekly reports\n *\n * " + gnu.format("") + "\n *\n * This program is distributed in the hope that it will be useful,\n * but without any warranty.\n */",
+        gnu.format("Lesser "), gnu.format("Affero "),
+        "Copyright by the club, released under the MIT License, see the file. Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0. Thanks to all.",
+        "Licensed under the Apache License, Version 1.1, as was usual then.",
+    ]
+    rows = license_notices(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["license"], r["notices"]) for r in rows) == [
+        (0, "GPL-3.0", 1), (1, "GPL-3.0", 1), (2, "LGPL-3.0", 1), (3, "AGPL-3.0", 1), (4, "CC-BY-4.0", 1), (4, "CC-BY-SA-4.0", 1), (4, "MIT", 1)]
+
+
 def test_personal_data_patterns_and_consistent_labels(spark):
     text = "mail a.b@x.example.com ip 10.0.0.256 10.0.0.1 card 4111 1111 1111 1111 call +1 (202) 555-0101 now"
     assert [(k, text[a:b]) for k, a, b in pd_.pattern_spans(text)] == [
