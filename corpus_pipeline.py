@@ -34,11 +34,17 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one of rows that repeat id and text."""
-    groups = near_duplicates(docs)
-    copies = groups.where("component <> id").select(F.col("id").alias("doc_id")).distinct()
-    rest = docs.join(copies, "doc_id", "left_anti").withColumn("_name", F.xxhash64("text"))
-    return rest.dropDuplicates(["doc_id", "_name"]).select(docs.columns)
+    """Keep the row with the smallest id of each near-duplicate group, and one of rows that repeat id and text.
+
+    Rows are told apart by id and text, so a text stays when only another row of its id is a copy.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
+    named = docs.withColumn("_row", row).withColumn("_name", F.xxhash64("text"))
+    groups = near_duplicates(named, "_row").where("id is not null").select(F.col("id").alias("_row"), "component").distinct()
+    ids = named.select("_row", "doc_id").distinct()
+    kept = groups.join(ids, "_row").groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    copies = groups.select("_row").join(kept, "_row", "left_anti")
+    return named.join(copies, "_row", "left_anti").dropDuplicates(["doc_id", "_name"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -284,6 +284,17 @@ def test_repeat_counts_never_exceed_the_histogram():
     assert (used <= histogram).all() and used[1:].sum() > 0.6 * histogram[1:].sum()
 
 
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    import corpus_pipeline
+
+    first, own, other = (" ".join(words(80, seed)) for seed in (21, 22, 23))
+    rows = [(1, first), (2, first), (2, own), (2, own), (3, other), (4, other), (5, None), (None, first)]
+    docs = documents(spark, [t for _, t in rows], [i for i, _ in rows])
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in found.collect()) == Counter([(1, first), (2, own), (3, other), (5, None), (None, first)])
+
+
 def test_stages_run_on_rows_with_nulls(spark, odd):
     import corpus_pipeline
 
