@@ -17,8 +17,10 @@ from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack
 from touchline.llm.permutation_index import nearest_neighbours
 from touchline.llm.personal_data import KINDS, learn_personal_data, personal_data
+from touchline.llm.ranked_search import ranked_documents
 from touchline.llm.repetition import repetition
 from touchline.llm.sharding import balanced_shards
+from touchline.llm.shared_lines import build_line_index, without_repeated_lines
 from touchline.llm.toxicity import fit_toxicity, toxicity_scores
 from touchline.llm.unigram_pieces import encode_pieces
 
@@ -112,3 +114,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("found")), 256).alias("base_sha256"),
                         joined(F.concat("found", "added")).alias("spans"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that a document with a smaller id holds, as counts and a digest."""
+    docs = _table(spark, folder, "documents")
+    return without_repeated_lines(docs, build_line_index(docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
