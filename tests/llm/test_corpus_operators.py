@@ -102,6 +102,34 @@ def test_factorization_machine_learns_pairs():
     assert ((raw > 0) == (label == 1)).mean() > 0.99
 
 
+@pytest.mark.parametrize("texts", [["hello there"], [""], [None], [None, "", "a", "hello there"]])
+def test_toxicity_of_texts_without_known_terms(spark, texts):
+    labelled = spark.createDataFrame([(i, int(i % 2)) for i in range(40)], "doc_id bigint, toxic int")
+    model = tox.fit_toxicity(documents(spark, ["you fool" if i % 2 else "kind words" for i in range(40)]), labelled)
+    scores = tox.toxicity_scores(documents(spark, texts), model).collect()
+    assert len(scores) == len(texts) and all(0 <= r["score"] <= 1 for r in scores)
+    assert tox.without_toxic(documents(spark, texts), model, 1.1).count() == len(texts)
+    nothing = tox.fit_toxicity(documents(spark, texts), labelled.limit(0))
+    assert {r["score"] for r in tox.toxicity_scores(documents(spark, texts), nothing).collect()} == {0.5}
+
+
+def test_toxicity_learns_pairs_of_terms_that_tell_nothing_alone(spark):
+    """Made-up rule: a text is toxic if its two telling words match; each word is as frequent in clean texts."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(9000):
+        first, second = rng.randrange(2), rng.randrange(2)
+        text = [f"w{int(rng.paretovariate(1)) % 500}" for _ in range(30)]
+        if rng.random() < 0.6:
+            rows.append((i, " ".join([*text, ("red", "blue")[first], ("cat", "dog")[second]]), int(first == second)))
+        else:
+            rows.append((i, " ".join(text), 0))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = tox.fit_toxicity(docs.drop("toxic"), docs.where("doc_id < 7000").select("doc_id", "toxic"))
+    found = tox.toxicity_scores(docs, model).join(docs, "doc_id").where("doc_id >= 7000").collect()
+    assert np.mean([(r["score"] >= 0.7) == r["toxic"] for r in found]) > 0.95
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scores = jobs.toxicity(spark, folder).where("held_out")

@@ -182,8 +182,8 @@ class LineIndex:
         bits = self.shard_bits
         if bits < 0:  # the first documents decide how many shards there are
             shared = counts.where("n > 1").count()
-            bits = max(0, int(np.ceil(np.log2(max(shared, 1) / LINES_PER_SHARD))))
-        counts = counts.withColumn("shard", F.shiftrightunsigned("a", 64 - bits) if bits else F.lit(0).cast("long"))
+            bits = max(1, int(np.ceil(np.log2(max(shared, 1) / LINES_PER_SHARD))))
+        counts = counts.withColumn("shard", F.shiftrightunsigned("a", 64 - bits))
         earlier = f"{self.folder}/filters" if self.folder else None
         sizes = counts.groupBy("shard").agg(F.count_if(F.col("n") > 1).alias("keys"))
         slots = (self.spark.read.parquet(f"{self.folder}/sizes") if self.folder
@@ -266,7 +266,7 @@ def repeated_lines(index: LineIndex) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.asarray(batch.column(c)).view(np.uint64) for c in ("a", "b"))
-            shard = a >> np.uint64(64 - bits) if bits else np.zeros(len(a), np.uint64)
+            shard = a >> np.uint64(64 - bits)
             maybe = np.zeros(len(a), bool)
             for one in np.unique(shard):
                 stored = mapped_array(f"{folder}/{one}", "u2")

@@ -3,9 +3,10 @@
 Terms are words and word beginnings, so invented or inflected forms of an
 insult share evidence.  Besides a weight, each term has a short vector; the
 products of these vectors score pairs of terms, which catches texts whose
-words are harmless one by one.  Only terms associated with the labels take
-part.  The model is fitted on a bounded sample of labelled texts and applied
-to every text where it lies.
+words are harmless one by one.  So terms are never chosen by what they say
+about the label on their own: all that a few sample texts hold take part.  The
+model is fitted on a bounded sample of labelled texts and applied to every text
+where it lies.
 """
 
 from __future__ import annotations
@@ -25,13 +26,17 @@ from touchline.session import scratch_path
 
 #: Labelled texts used for fitting, at most about so many (chosen by a hash of their id).
 MAX_TRAINING_TEXTS = 20_000
-MAX_TERMS = 1_024
-#: Least chi-square of a term against the labels, and fewest texts that hold it.
-MIN_ASSOCIATION = 15.0
+#: Terms of the model: the most frequent ones of the sample that at least so many of its texts hold.
+MAX_TERMS = 1 << 17
 MIN_TEXTS = 4
-TERM_BITS = 24
+TERM_BITS = 32
 BEGINNINGS = (5, 6, 7, 8)
-FACTORS = 8
+FACTORS = 4
+#: Texts of a training step, and steps to take (8 to 60 rounds over the sample).
+BATCH = 256
+STEPS = 500
+#: Chi-square against the label at which a term's own weight learns at half speed.
+HALF_TRUST = 60.0
 
 
 def text_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,11 +68,12 @@ class FactorizationMachine:
 
     def raw(self, count: int, owner: np.ndarray, at: np.ndarray, value: np.ndarray) -> np.ndarray:
         """Log-odds of ``count`` texts from their term positions and values."""
-        linear = np.bincount(owner, self.weights[at] * value, count)
+        linear = np.full(count, self.bias)
+        linear += np.bincount(owner, self.weights[at] * value, count)
         for f in range(self.factors.shape[1]):
             part = self.factors[at, f] * value
             linear += 0.5 * (np.bincount(owner, part, count) ** 2 - np.bincount(owner, part * part, count))
-        return linear + self.bias
+        return linear
 
     def score(self, column: pa.Array) -> np.ndarray:
         """Probability of label 1 for each text; null counts as empty."""
@@ -84,32 +90,58 @@ def term_value(occurrences: np.ndarray) -> np.ndarray:
     return 1 + np.log(occurrences)
 
 
+def term_trust(size: int, label: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How freely each term's own weight may learn, from 0 to 1: the more, the more the label depends on the term."""
+    expected = np.maximum(np.bincount(at, minlength=size) * label.mean(), 1e-9)
+    association = (np.bincount(at, label[owner], size) - expected) ** 2 / expected
+    return association / (association + HALF_TRUST)
+
+
 def fit_machine(terms: np.ndarray, label: np.ndarray, owner: np.ndarray, at: np.ndarray, value: np.ndarray,
-                steps: int = 200, rate: float = 0.05, penalty: float = 5e-6, seed: int = 7) -> FactorizationMachine:
-    """Fit by full-batch Adam on the logistic loss with an L2 penalty."""
-    count, size = len(label), len(terms)
-    start = np.log((label.sum() + 1) / (count - label.sum() + 1))
-    factors = np.random.default_rng(seed).normal(0, 0.05, (size, FACTORS))
-    model = FactorizationMachine(terms, float(start), np.zeros(size), factors)
-    theta = np.concatenate(([model.bias], model.weights, factors.ravel()))
-    first, second = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, steps + 1):
-        model.bias, model.weights, model.factors = theta[0], theta[1:size + 1], theta[size + 1:].reshape(size, FACTORS)
-        error = (1 / (1 + np.exp(-np.clip(model.raw(count, owner, at, value), -30, 30))) - label) / count
-        slope = error[owner] * value
-        gradient = [[error.sum()], np.bincount(at, slope, size)]
-        by_factor = np.empty((size, FACTORS))
-        for f in range(FACTORS):
-            own = model.factors[at, f] * value
-            total = np.bincount(owner, own, count)
-            by_factor[:, f] = np.bincount(at, slope * (total[owner] - own), size)
-        gradient = np.concatenate([*gradient, by_factor.ravel()])
-        gradient[1:] += penalty * theta[1:]
-        first += 0.1 * (gradient - first)
-        second += 0.001 * (gradient ** 2 - second)
-        theta = theta - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    model.bias, model.weights, model.factors = float(theta[0]), theta[1:size + 1], theta[size + 1:].reshape(size, FACTORS)
-    return model
+                trust: np.ndarray | None = None, rates: tuple[float, float] = (0.3, 0.02), penalties: tuple[float, float] = (1e-5, 1e-3),
+                seed: int = 7) -> FactorizationMachine:
+    """Fit on the logistic loss in small batches, with step sizes of their own for each term (Adagrad).
+
+    ``rates`` and ``penalties`` are for weights and for vectors.  ``trust`` slows
+    down the weights of single terms, so that chance does not build up over the many
+    terms of a text; vectors know no such brake.
+    """
+    count, size, rng = len(label), len(terms), np.random.default_rng(seed)
+    trust = (np.ones(size) if trust is None else trust).astype(np.float32)
+    # One row for the weights, then one for each place of the vectors.
+    theta = np.concatenate((np.zeros((1, size)), rng.normal(0, 0.01, (FACTORS, size)))).astype(np.float32)
+    power = np.full_like(theta, 1e-3)
+    rate, penalty = (np.array([own] + [pair] * FACTORS, np.float32)[:, None] for own, pair in (rates, penalties))
+    bias = float(np.log((label.sum() + 1) / (count - label.sum() + 1)))
+
+    place = rng.permutation(count)
+    order = np.argsort(place[owner], kind="stable")
+    text, at, value = place[owner][order], at[order], value[order]
+    label = label[np.argsort(place)]
+    starts = np.arange(0, count, BATCH)
+    bounds = np.searchsorted(text, np.append(starts, count))
+    batches = []
+    for first, low, high in zip(starts, bounds, bounds[1:]):
+        names, local = np.unique(at[low:high], return_inverse=True)
+        batches.append((label[first:first + BATCH], (text[low:high] - first).astype(np.int32), names, local.astype(np.int32),
+                        value[low:high].astype(np.float32)))
+    for _ in range(int(np.clip(STEPS * BATCH // count, 8, 60))):
+        for b in rng.permutation(len(batches)):
+            goal, text, names, local, value = batches[b]
+            part = theta[:, names]
+            own = part[:, local] * value
+            own[0] *= trust[names][local]
+            total = np.stack([np.bincount(text, row, len(goal)) for row in own])
+            pairs = 0.5 * ((total[1:] ** 2).sum(0) - np.bincount(text, (own[1:] ** 2).sum(0), len(goal)))
+            error = 1 / (1 + np.exp(-np.clip(bias + total[0] + pairs, -30, 30))) - goal
+            slope = error[text] * value
+            gradient = np.stack([np.bincount(local, slope, len(names)) * trust[names]] + [
+                np.bincount(local, slope * (total[f][text] - own[f]), len(names)) for f in range(1, FACTORS + 1)])
+            gradient = gradient / len(goal) + penalty * part
+            power[:, names] += gradient ** 2
+            theta[:, names] = part - rate * gradient / np.sqrt(power[:, names])
+            bias -= rates[0] * float(error.mean())
+    return FactorizationMachine(terms, bias, (theta[0] * trust).astype(np.float64), np.ascontiguousarray(theta[1:].T, np.float64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_column: str = "doc_id",
@@ -117,7 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_co
     """Fit on the labelled rows of ``docs``, at most about ``max_texts`` of them.
 
     ``labels`` holds the ids and a 0/1 label; rows without either are skipped.
-    Only ids, labels and the terms chosen by association reach the driver.
+    Only labels and the sample's frequent terms reach the driver.
     Without usable labels every text scores one half.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).dropna()
@@ -130,24 +162,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_co
                 owner, term, occurrences = text_terms(chunk.column("text"))
                 bounds = pa.array(np.searchsorted(owner, np.arange(chunk.num_rows + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    chunk.column("label"), pa.ListArray.from_arrays(bounds, pa.array(term.astype(np.int32))),
+                    chunk.column("label"), pa.ListArray.from_arrays(bounds, pa.array(term)),
                     pa.ListArray.from_arrays(bounds, pa.array(occurrences.astype(np.int32)))], ["label", "terms", "occurrences"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(sample, "id").select("label", "text")
     spark = docs.sparkSession
     path = scratch_path(spark, f"toxicity-terms-{uuid.uuid4().hex}")
-    texts.mapInArrow(run, "label int, terms array<int>, occurrences array<int>").write.parquet(path)
-    stored = spark.read.schema("label int, terms array<int>, occurrences array<int>").parquet(path)
+    texts.mapInArrow(run, "label int, terms array<long>, occurrences array<int>").write.parquet(path)
+    stored = spark.read.schema("label int, terms array<long>, occurrences array<int>").parquet(path)
 
     total, positive = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < positive < total:
         return FactorizationMachine(np.zeros(0, np.int64), 0.0, np.zeros(0), np.zeros((0, FACTORS)))
-    expected = F.col("n") * (positive / total)
-    chosen = (stored.select("label", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("positive")).where(F.col("n") >= MIN_TEXTS)
-              .withColumn("association", (F.col("positive") - expected) ** 2 / expected)
-              .where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "term").limit(MAX_TERMS))
-    terms = np.array(sorted(r.term for r in chosen.select("term").collect()), np.int64)
+    frequent = (stored.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= MIN_TEXTS).orderBy(F.desc("n"), "term").limit(MAX_TERMS))
+    terms = np.sort(np.asarray(frequent.select("term").toArrow()["term"]))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +191,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_co
     owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(rows["terms"])))
     at = np.searchsorted(terms, np.asarray(pc.list_flatten(rows["terms"])))
     value = term_value(np.asarray(pc.list_flatten(rows["occurrences"])))
-    return fit_machine(terms, np.asarray(rows["label"], np.float64), owner, at, value)
+    marks = np.asarray(rows["label"], np.float64)
+    return fit_machine(terms, marks, owner, at, value, term_trust(len(terms), marks, owner, at))
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
