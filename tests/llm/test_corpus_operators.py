@@ -334,3 +334,16 @@ def test_stages_run_on_rows_with_nulls(spark, odd):
         docs = spark.createDataFrame(found.toPandas(), found.schema)
         counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.5 * counts[0]
+
+
+def test_ip_parts_may_have_any_number_of_zeros():
+    text = "0" * 5000 + "1.2.3.4 and 1.2.3." + "0" * 5000
+    assert [s[0] for s in pd_.pattern_spans(text) if s[0] == "ip"] == ["ip", "ip"]
+
+
+def test_ties_of_scaled_copies_go_to_the_smallest_ids(spark):
+    """Powers of two scale a vector without any rounding, so all copies tie exactly."""
+    rows = [(i, [2.0 ** (i % 20 - 10) * x for x in (1.0, 2.0, -1.0)]) for i in range(40)] + [(100 + i, [float(i), 1.0, 3.0]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = pi.nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]

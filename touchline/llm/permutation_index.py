@@ -125,9 +125,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, id_colum
             asking = _matrix(query["vector"].combine_chunks(), size)
             for own, vector, wanted in zip(query["ids"].to_pylist(), asking, nearest_pivots(_unit(asking).astype(np.float32), pivots)):
                 distance = footrule(wanted, order, len(pivots))
-                near = np.argpartition(distance, RERANKED)[:RERANKED] if len(distance) > RERANKED else np.arange(len(distance))
+                # Entries as near as the last one that is reranked are reranked too, and so on for the scores.
+                near = np.flatnonzero(distance <= np.partition(distance, RERANKED)[RERANKED]) if len(distance) > RERANKED else np.arange(len(distance))
                 score = (data[near] * vector).sum(axis=1) / (norm[near] * np.sqrt((vector * vector).sum()))
-                best = [(-s, i) for at in np.argsort(-score, kind="stable")[:k + 1] for s, i in ((score[at], i) for i in ids[near[at]]) if i != own[0]]
+                best = [(-s, i) for at in np.flatnonzero(score >= np.sort(score)[-min(k + 1, len(score))]) for s, i in ((score[at], i) for i in ids[near[at]]) if i != own[0]]
                 found += [(own[0], i, -s) for s, i in sorted(best)[:k]]
         return pa.table({"query_id": pa.array([f[0] for f in found], pa.int64()), "id": pa.array([f[1] for f in found], pa.int64()),
                          "score": pa.array([f[2] for f in found], pa.float64())})

@@ -76,7 +76,7 @@ def _luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data, by kind and then position; matches that fail their check are dropped."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
         if 16 <= len(digits) <= 19 and _luhn(digits):

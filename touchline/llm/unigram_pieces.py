@@ -237,9 +237,10 @@ class PieceEncoder:
         shift = np.repeat(self._start[ids] - ends[:-1], sizes)
         data = self._bytes[shift + np.arange(len(shift))]
         at = ends[bounds]
-        filled = np.diff(at) > 0
-        data = np.delete(data, at[:-1][filled])  # the space before the first word
-        at[1:] -= np.cumsum(filled)
+        spaced = np.diff(at) > 0
+        spaced[spaced] = data[at[:-1][spaced]] == 0x20
+        data = np.delete(data, at[:-1][spaced])  # the space before the first word
+        at[1:] -= np.cumsum(spaced)
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
 
 
@@ -271,7 +272,12 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
-    """``encoded`` with the text of each list of ids; a null list gives an empty text."""
+    """``encoded`` with the text of each list of ids; a null list gives an empty text.
+
+    The text takes the place of a column that has its name already.
+    """
+    encoded = encoded.drop(text_column)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         for batch in batches:
