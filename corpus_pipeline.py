@@ -39,18 +39,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by id and text, so a text stays when only another row of its id is a copy.
     """
     row = F.when(F.col("doc_id").isNotNull(), F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
-    named = docs.withColumn("_row", row).withColumn("_name", F.xxhash64("text"))
-    groups = near_duplicates(named, "_row").where("id is not null").select(F.col("id").alias("_row"), "component").distinct()
-    ids = named.select("_row", "doc_id").distinct()
-    kept = groups.join(ids, "_row").groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    copies = groups.select("_row").join(kept, "_row", "left_anti")
-    return named.join(copies, "_row", "left_anti").dropDuplicates(["doc_id", "_name"]).select(docs.columns)
+    named = docs.select(row.alias("row"), F.xxhash64("text").alias("name"), "doc_id", "text", F.struct(*docs.columns).alias("whole"))
+    groups = near_duplicates(named, "row").where("id is not null").select(F.col("id").alias("row"), "component").distinct()
+    ids = named.select("row", "doc_id").distinct()
+    kept = groups.join(ids, "row").groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    copies = groups.select("row").join(kept, "row", "left_anti")
+    return named.join(copies, "row", "left_anti").dropDuplicates(["doc_id", "name"]).select("whole.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     clean = without_personal_data(docs, learn_personal_data(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
