@@ -263,3 +263,31 @@ def test_empty_home_tables_keep_their_side_and_nested_scores_their_text(spark):
     assert [(r["side"], r["player"]) for r in X.shots(reports).collect()] == [(1, "Dee Four")]
     assert [(r["club"], r["scorer_id"]) for r in G.ingest_report_goals(data, reports).collect()] == [("Beta", 6)]
     assert {(r["club"], r["goals_scored"]) for r in G.ingest_report_club_stats(data, reports).collect()} == {("Alpha", 0), ("Beta", 1)}
+
+
+def test_lineup_with_the_bench_in_its_own_table(spark, data):
+    """Rows are numbered through both tables, so starters stay starters."""
+    split = report().replace('<tr><th colspan="2">Bench</th></tr>', '</table><table><tr><th colspan="2">Bench</th></tr>')
+    store = spark.createDataFrame([(1, f"{HOST}/matches/10/Alpha-Beta", dt.datetime(2023, 8, 13), split)],
+                                  "page_id bigint, url string, fetched_at timestamp, html string")
+    one = data.with_table("page_store", store)
+    rows = X.extract_lineups(one).collect()
+    assert sorted((r["side"], r["row_no"]) for r in rows) == [(0, i) for i in range(6)] + [(1, i) for i in range(4)]
+    started = {r["member_id"]: r["started"] for r in G.ingest_report_player_stats(one).collect()}
+    assert started == {5: True, 6: True, 7: False, 9: True}
+    assert G.ingest_report_goals(one).count() == 3
+
+
+def test_pages_of_a_goalless_match_are_read_once(spark, data, tmp_path):
+    goalless = report().replace(">Goal<", ">Saved<")
+    store = spark.createDataFrame([(1, f"{HOST}/matches/10/Alpha-Beta", dt.datetime(2023, 8, 13), goalless),
+                                   (2, f"{HOST}/matches/11/Beta-Alpha", dt.datetime(2023, 8, 20), report(truncate=True))],
+                                  "page_id bigint, url string, fetched_at timestamp, html string")
+    one, warehouse = data.with_table("page_store", store), str(tmp_path / "warehouse")
+    first = {r["table_name"]: r["rows_appended"] for r in G.ingest_match_reports(one, warehouse).collect()}
+    assert first == {"club_stat": 2, "player_stat": 4, "goal": 0}
+    assert G.parsed_reports(one, warehouse).read.collect() == []
+    corrected = store.unionByName(spark.createDataFrame(
+        [(3, f"{HOST}/matches/10/Alpha-Beta", dt.datetime(2023, 9, 1), report())], store.schema))
+    again = {r["table_name"]: r["rows_appended"] for r in G.ingest_match_reports(one.with_table("page_store", corrected), warehouse).collect()}
+    assert again == {"club_stat": 0, "player_stat": 0, "goal": 3}

@@ -16,6 +16,7 @@ fetch of each url counts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,50 +99,57 @@ def page_errors(data: LeagueData) -> DataFrame:
 class Reports:
     """Parsed report pages: the latest complete fetch of each url.
 
-    ``skip_loaded`` lists tables whose ``match_id`` values are already loaded;
-    their reports are dropped before parsing.  ``fixture`` keeps only
-    matches present in it.  The parsed elements are written once to the
-    session's checkpoint folder, so every extraction reuses one parse.
+    ``skip_loaded`` lists tables whose ``match_id`` values are already loaded,
+    ``skip_pages`` one whose ``page_id`` values were read before; those reports are
+    dropped before parsing.  ``fixture`` keeps only matches present in it.  The
+    choice of pages, their parsed elements and the lineups are each written once to
+    the session's checkpoint folder, so every extraction reuses them.
     """
 
     def __init__(self, data: LeagueData, skip_loaded: list[DataFrame] | None = None,
-                 fixture: DataFrame | None = None, checkpoint: bool = True):
+                 fixture: DataFrame | None = None, skip_pages: DataFrame | None = None):
         index = page_index(data.page_store).where(is_report(F.col("url")))
         index = index.withColumn("match_id", match_id_of(F.col("url"))).where(F.col("match_id").isNotNull())
+        if skip_pages is not None:
+            index = index.join(skip_pages.select("page_id"), "page_id", "left_anti")
         if fixture is not None:
             index = index.join(fixture.select("match_id").distinct(), "match_id", "left_semi")
         for loaded in skip_loaded or []:
             index = index.join(loaded.select("match_id").distinct(), "match_id", "left_anti")
-        elements = parse(index, data.page_store)
-        if checkpoint:
-            # Parse once: write the elements as a table in the shared
-            # checkpoint folder and read them back, which also lets every
-            # later step scan only the columns it needs.
-            target = scratch_path(data.spark, f"report-elements-{uuid.uuid4().hex}")
-            elements.write.parquet(target)
-            elements = data.spark.read.parquet(target)
-        problems = _problems(elements, index.select("page_id", "url", "fetched_at"))
-        if checkpoint:
-            # One row per page, used by every step below: store it once too.
-            problems.write.parquet(f"{target}-pages")
-            problems = data.spark.read.parquet(f"{target}-pages")
-        self.rejected = problems.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
-        good = index.join(problems.where(F.col("reason").isNull()).select("page_id"), "page_id", "left_semi")
-        chosen = latest_per(latest_per(good, ["url"]), ["match_id"])
-        self.pages = chosen.select("page_id", "url", "fetched_at", "match_id")
+        self._spark = data.spark
+        self._folder = scratch_path(data.spark, f"reports-{uuid.uuid4().hex}")
+        self._stored: dict[str, DataFrame] = {}
+        index = self.once("index", lambda: index)
+        elements = self.once("elements", lambda: parse(index, data.page_store))
+        checked = self.once("checked", lambda: _problems(elements, index).join(index.select("page_id", "match_id"), "page_id"))
+        self.rejected = checked.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
+        self.pages = self.once("pages", lambda: latest_per(latest_per(
+            checked.where(F.col("reason").isNull()).drop("reason"), ["url"]), ["match_id"]))
+        self.read = checked.select("page_id", "match_id")
         self.elements = elements.join(self.pages.select("page_id", "match_id"), "page_id")
 
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table about these reports, computed and stored when it is first asked for."""
+        if name not in self._stored:
+            build().write.parquet(f"{self._folder}/{name}")
+            self._stored[name] = self._spark.read.parquet(f"{self._folder}/{name}")
+        return self._stored[name]
+
 
 # ---------------------------------------------------------------- report extractions
 
 def lineups(reports: Reports) -> DataFrame:
-    """Raw lineup rows of every chosen report, home (side 0) and away (side 1)."""
-    e = reports.elements
+    """Raw lineup rows of every chosen report, home (side 0) and away (side 1), numbered through all tables of a lineup."""
+    return reports.once("lineups", lambda: _lineups(reports.elements))
+
+
+def _lineups(e: DataFrame) -> DataFrame:
     side = F.when(inside("div", id="a", cls="lineup"), 0).when(inside("div", id="b", cls="lineup"), 1)
     rows = e.where(is_tag("tr")).withColumn("side", side).where(F.col("side").isNotNull())
     has_th = F.exists(F.col("cells"), lambda c: c["tag"] == "th")
+    order = Window.partitionBy("match_id", "side").orderBy("idx")
     return rows.select(
-        "match_id", F.col("side").cast("int").alias("side"), F.col("row_in_table").cast("int").alias("row_no"),
+        "match_id", F.col("side").cast("int").alias("side"), (F.row_number().over(order) - 1).cast("int").alias("row_no"),
         F.when(has_th, header_text()).alias("header"),
         F.when(F.size("links") > 0, first_link_text()).alias("player_name"),
         F.array_contains(F.col("inner_classes"), "substitute_in").alias("sub_icon"),
@@ -330,6 +338,13 @@ def extract_report_links(data: LeagueData) -> DataFrame:
     ).distinct()
 
 
+def _kept(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to the checkpoint folder, so that their pages are parsed once."""
+    path = scratch_path(rows.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def schedule_rows(data: LeagueData) -> DataFrame:
     """Data rows of the schedule pages, with the match id of their report link (null if none)."""
     pages = _latest_pages(data, is_schedule)
@@ -352,7 +367,8 @@ def refresh_fixtures(data: LeagueData, out_path: str | None = None) -> DataFrame
     ``out_path``, the merged table is also written there, and the schedule
     rows skipped for lacking a report link go to ``<out_path>_rows_without_link``.
     """
-    rows = schedule_rows(data).where(F.col("match_id").isNotNull())
+    listed = _kept(schedule_rows(data), "schedule-rows")
+    rows = listed.where(F.col("match_id").isNotNull())
     order = Window.partitionBy("match_id").orderBy(
         F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("row_in_table").asc()
     )
@@ -365,14 +381,18 @@ def refresh_fixtures(data: LeagueData, out_path: str | None = None) -> DataFrame
     merged = kept.unionByName(fresh)
     if out_path is not None:
         merged.write.mode("overwrite").parquet(out_path)
-        schedule_rows_without_link(data).write.mode("overwrite").parquet(f"{out_path}_rows_without_link")
+        _rows_without_link(listed).write.mode("overwrite").parquet(f"{out_path}_rows_without_link")
         merged = data.spark.read.parquet(out_path)
     return merged
 
 
 def schedule_rows_without_link(data: LeagueData) -> DataFrame:
     """Schedule rows with no report link, which a refresh skips: the page, the row and what it shows."""
-    return schedule_rows(data).where(F.col("match_id").isNull()).select(
+    return _rows_without_link(schedule_rows(data))
+
+
+def _rows_without_link(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("match_id").isNull()).select(
         "page_id", F.col("row_in_table").alias("row_no"), "date", "home_club", "away_club"
     )
 
@@ -394,9 +414,9 @@ def stadium_links(data: LeagueData) -> DataFrame:
 YEAR_LABELS = ["Built:", "Year Opened", "Year Opened:"]
 
 
-def stadiums(data: LeagueData) -> DataFrame:
+def stadiums(data: LeagueData, links: DataFrame | None = None) -> DataFrame:
     """Name, city, capacity and opening year from each listed stadium page."""
-    links = stadium_links(data)
+    links = stadium_links(data) if links is None else links
     pages = _latest_pages(data, lambda url: url.isNotNull()).join(links, "url", "left_semi")
     e = parse(pages, data.page_store)
     header = e.where(is_tag("span") & has_class("club-header__club-stadium")).groupBy("page_id").agg(
@@ -428,20 +448,25 @@ def refresh_venues(data: LeagueData, out_path: str | None = None) -> DataFrame:
     that several clubs share, the fullest) is written there and
     listing links without a stored page go to ``<out_path>_links_without_page``.
     """
-    extracted = stadiums(data)
+    links = _kept(stadium_links(data), "stadium-links")
+    extracted = _kept(stadiums(data, links), "stadiums")
     if out_path is not None:
         fresh = extracted.where(F.col("name").isNotNull())
         best = Window.partitionBy("name").orderBy(F.desc_nulls_last("capacity"), F.desc_nulls_last("year_opened"), "city")
         fresh = fresh.withColumn("_n", F.row_number().over(best)).where("_n = 1").drop("_n")
         kept = data.venue.join(fresh.select("name"), "name", "left_anti")
         kept.unionByName(fresh).write.mode("overwrite").parquet(out_path)
-        listing_links_without_page(data).write.mode("overwrite").parquet(f"{out_path}_links_without_page")
+        _links_without_page(links, data).write.mode("overwrite").parquet(f"{out_path}_links_without_page")
     return extracted
 
 
 def listing_links_without_page(data: LeagueData) -> DataFrame:
     """Stadium urls from the listing that have no stored page."""
-    return stadium_links(data).join(page_index(data.page_store).select("url"), "url", "left_anti")
+    return _links_without_page(stadium_links(data), data)
+
+
+def _links_without_page(links: DataFrame, data: LeagueData) -> DataFrame:
+    return links.join(page_index(data.page_store).select("url"), "url", "left_anti")
 
 
 def run_page_errors(spark: SparkSession, path: str) -> DataFrame:
