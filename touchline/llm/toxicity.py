@@ -25,10 +25,10 @@ from touchline.llm import texts as tx
 from touchline.session import scratch_path
 
 #: Labelled texts used for fitting, at most about so many (chosen by a hash of their id).
-MAX_TRAINING_TEXTS = 20_000
+MAX_TRAINING_TEXTS = 10_000
 #: Terms of the model: the most frequent ones of the sample that at least so many of its texts hold.
 MAX_TERMS = 1 << 17
-MIN_TEXTS = 4
+MIN_TEXTS = 8
 TERM_BITS = 32
 BEGINNINGS = (5, 6, 7, 8)
 FACTORS = 4
@@ -114,17 +114,19 @@ def fit_machine(terms: np.ndarray, label: np.ndarray, owner: np.ndarray, at: np.
     rate, penalty = (np.array([own] + [pair] * FACTORS, np.float32)[:, None] for own, pair in (rates, penalties))
     bias = float(np.log((label.sum() + 1) / (count - label.sum() + 1)))
 
-    place = rng.permutation(count)
-    order = np.argsort(place[owner], kind="stable")
-    text, at, value = place[owner][order], at[order], value[order]
+    place = rng.permutation(count).astype(np.int32)
+    text = place[owner]
+    order = np.argsort(text, kind="stable")
+    text, at, value = text[order], at[order].astype(np.int32), value[order].astype(np.float32)
+    del order
     label = label[np.argsort(place)]
     starts = np.arange(0, count, BATCH)
     bounds = np.searchsorted(text, np.append(starts, count))
     batches = []
     for first, low, high in zip(starts, bounds, bounds[1:]):
-        names, local = np.unique(at[low:high], return_inverse=True)
-        batches.append((label[first:first + BATCH], (text[low:high] - first).astype(np.int32), names, local.astype(np.int32),
-                        value[low:high].astype(np.float32)))
+        names, at[low:high] = np.unique(at[low:high], return_inverse=True)
+        text[low:high] -= first
+        batches.append((label[first:first + BATCH], text[low:high], names, at[low:high], value[low:high]))
     for _ in range(int(np.clip(STEPS * BATCH // count, 8, 60))):
         for b in rng.permutation(len(batches)):
             goal, text, names, local, value = batches[b]
@@ -181,17 +183,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_co
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner = np.repeat(np.arange(batch.num_rows), np.asarray(batch.column("terms").value_lengths()))
-            keep = np.isin(np.asarray(batch.column("terms").flatten()), terms)
+            term, occurrences = (np.asarray(batch.column(c).flatten()) for c in ("terms", "occurrences"))
+            at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
+            keep = terms[at] == term if len(terms) else np.zeros(len(term), bool)
             bounds = pa.array(np.searchsorted(owner[keep], np.arange(batch.num_rows + 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), *(
-                pa.ListArray.from_arrays(bounds, batch.column(c).flatten().filter(pa.array(keep))) for c in ("terms", "occurrences"))],
-                ["label", "terms", "occurrences"])
-
-    rows = stored.mapInArrow(select, stored.schema).toArrow().combine_chunks()
-    owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(rows["terms"])))
-    at = np.searchsorted(terms, np.asarray(pc.list_flatten(rows["terms"])))
-    value = term_value(np.asarray(pc.list_flatten(rows["occurrences"])))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("label"), pa.ListArray.from_arrays(bounds, pa.array(at[keep].astype(np.int32))),
+                pa.ListArray.from_arrays(bounds, pa.array(term_value(occurrences[keep]).astype(np.float32)))], ["label", "at", "value"])
+
+    rows = stored.mapInArrow(select, "label int, at array<int>, value array<float>").toArrow()
     marks = np.asarray(rows["label"], np.float64)
+    owner = np.repeat(np.arange(rows.num_rows, dtype=np.int32), np.asarray(pc.list_value_length(rows["at"])))
+    at, value = (np.asarray(pc.list_flatten(rows[c])) for c in ("at", "value"))
+    del rows
     return fit_machine(terms, marks, owner, at, value, term_trust(len(terms), marks, owner, at))
 
 
