@@ -13,6 +13,7 @@ from helpers import frame
 from touchline.operators.html import flatten_page
 from touchline.plans import extraction as X
 from touchline.plans import ingest as G
+from touchline.plans import page_ledger as L
 from touchline.sources.tables import LeagueData
 
 HOST = "https://stats.example.test"
@@ -291,3 +292,39 @@ def test_pages_of_a_goalless_match_are_read_once(spark, data, tmp_path):
         [(3, f"{HOST}/matches/10/Alpha-Beta", dt.datetime(2023, 9, 1), report())], store.schema))
     again = {r["table_name"]: r["rows_appended"] for r in G.ingest_match_reports(one.with_table("page_store", corrected), warehouse).collect()}
     assert again == {"club_stat": 0, "player_stat": 0, "goal": 3}
+
+
+def test_page_ledger_settles_every_page_once(spark, data, tmp_path):
+    goalless = report().replace(">Goal<", ">Saved<")
+    schema = "page_id bigint, url string, fetched_at timestamp, html string"
+    day = dt.datetime(2023, 8, 13)
+    store = spark.createDataFrame([
+        (1, f"{HOST}/matches/10/Alpha-Beta", day, report()),
+        (2, f"{HOST}/matches/10/Alpha-Beta", day, goalless),
+        (3, f"{HOST}/matches/10/Alpha-Beta", dt.datetime(2023, 9, 1), report(truncate=True)),
+        (4, f"{HOST}/matches/77/Beta-Alpha", day, report()),
+        (5, f"{HOST}/matches/latest", day, report()),
+    ], schema)
+    one, warehouse = data.with_table("page_store", store), str(tmp_path / "warehouse")
+
+    def entries(view):
+        return sorted(tuple(r) for r in L.ingest_with_ledger(view, warehouse).drop("url", "fetched_at").collect())
+
+    first = [(1, 10, "old", 0, 0, 0), (2, 10, "read", 2, 4, 0), (3, 10, "bad", 0, 0, 0),
+             (4, 77, "no_fixture", 0, 0, 0), (5, None, "no_fixture", 0, 0, 0)]
+    assert entries(one) == first
+    assert L.unread_reports(one, warehouse).checked.count() == 0
+    assert entries(one) == first
+    # An older fetch that arrives late changes nothing, though match 10 has no goal rows yet.
+    late = store.unionByName(spark.createDataFrame([(6, f"{HOST}/matches/10/Alpha-Beta", dt.datetime(2023, 8, 12), report())], schema))
+    fixture = frame(spark, "fixture", [(10, dt.date(2023, 8, 12), "Alpha", "Beta"), (77, dt.date(2023, 8, 12), "Alpha", "Beta")])
+    view = one.with_table("page_store", late).with_table("fixture", fixture)
+    assert entries(view) == first[:3] + [(4, 77, "read", 2, 4, 3), first[4], (6, 10, "old", 0, 0, 0)]
+
+
+def test_page_ledger_counts_rows_of_a_run_that_stopped(spark, data, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    G.ingest_match_reports(data, warehouse, tables=["club_stat"])
+    ledger = L.ingest_with_ledger(data, warehouse)
+    totals = ledger.groupBy().sum("club_rows", "player_rows", "goal_rows").first()
+    assert tuple(totals) == (2, 4, 3)

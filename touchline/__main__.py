@@ -19,7 +19,7 @@ MODULES = [
     "touchline.plans.rankings", "touchline.plans.results", "touchline.plans.players", "touchline.plans.squads",
     "touchline.plans.integrity", "touchline.plans.loading", "touchline.plans.extraction", "touchline.plans.ingest",
     "touchline.plans.models", "touchline.plans.corrections", "touchline.plans.impact", "touchline.plans.adjusted_impact",
-    "touchline.plans.forecasts", "touchline.plans.memberships", "touchline.streaming.pages", "touchline.streaming.league",
+    "touchline.plans.forecasts", "touchline.plans.memberships", "touchline.plans.page_ledger", "touchline.streaming.pages", "touchline.streaming.league",
 ]
 
 

@@ -101,15 +101,18 @@ class Reports:
 
     ``skip_loaded`` lists tables whose ``match_id`` values are already loaded,
     ``skip_pages`` one whose ``page_id`` values were read before; those reports are
-    dropped before parsing.  ``fixture`` keeps only matches present in it.  The
+    dropped before parsing.  ``fixture`` keeps only matches present in it.
+    ``complete_before`` lists complete pages of earlier runs: a report is used only
+    if it is later than those of the same match.  The
     choice of pages, their parsed elements and the lineups are each written once to
     the session's checkpoint folder, so every extraction reuses them.
     """
 
     def __init__(self, data: LeagueData, skip_loaded: list[DataFrame] | None = None,
-                 fixture: DataFrame | None = None, skip_pages: DataFrame | None = None):
+                 fixture: DataFrame | None = None, skip_pages: DataFrame | None = None,
+                 complete_before: DataFrame | None = None):
         index = page_index(data.page_store).where(is_report(F.col("url")))
-        index = index.withColumn("match_id", match_id_of(F.col("url"))).where(F.col("match_id").isNotNull())
+        index = index.withColumn("match_id", match_id_of(F.col("url")))
         if skip_pages is not None:
             index = index.join(skip_pages.select("page_id"), "page_id", "left_anti")
         if fixture is not None:
@@ -121,11 +124,13 @@ class Reports:
         self._stored: dict[str, DataFrame] = {}
         index = self.once("index", lambda: index)
         elements = self.once("elements", lambda: parse(index, data.page_store))
-        checked = self.once("checked", lambda: _problems(elements, index).join(index.select("page_id", "match_id"), "page_id"))
-        self.rejected = checked.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
-        self.pages = self.once("pages", lambda: latest_per(latest_per(
-            checked.where(F.col("reason").isNull()).drop("reason"), ["url"]), ["match_id"]))
-        self.read = checked.select("page_id", "match_id")
+        self.checked = self.once("checked", lambda: _problems(elements, index).join(index.select("page_id", "match_id"), "page_id"))
+        self.rejected = self.checked.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
+        complete = self.checked.where(F.col("reason").isNull() & F.col("match_id").isNotNull()).drop("reason").withColumn("_new", F.lit(True))
+        if complete_before is not None:
+            complete = complete.unionByName(complete_before.select("page_id", "url", "fetched_at", "match_id", F.lit(False).alias("_new")))
+        self.pages = self.once("pages", lambda: latest_per(latest_per(complete, ["url"]), ["match_id"]).where("_new").drop("_new"))
+        self.read = self.checked.select("page_id", "match_id")
         self.elements = elements.join(self.pages.select("page_id", "match_id"), "page_id")
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
