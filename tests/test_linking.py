@@ -1,7 +1,8 @@
-"""Assigning lineup names, linking venues, ranking assists and refreshing from CSV files."""
+"""Assigning lineup names, linking venues, ranking assists, and loading tables cleaned or from CSV files."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 
@@ -10,10 +11,12 @@ import numpy as np
 from helpers import frame
 from touchline import schema
 from touchline.plans.assignment import assigned_names, best_assignment
+from touchline.plans.cleaning import clean_and_load
 from touchline.plans.influence import assist_influence
 from touchline.plans.loading import refresh_from_csv, refreshed_tables
 from touchline.plans.venue_links import link_records
 from touchline.sources.files import export_csv
+from touchline.sources.tables import LeagueData
 
 
 def test_assignment_equals_trying_everything():
@@ -118,3 +121,24 @@ def test_csv_refresh_replaces_all_tables_or_none(spark, tmp_path):
     assert [(r["table_name"], r["reasons"]) for r in reasons] == [("club", ["club.stadium"])]
     assert refresh("more", club=[("Alpha", 1900, "Alpha Park"), ("Beta", 1901, None)]) == ({}, {True}, 10)
     assert refreshed_tables(spark, target).club.count() == 2
+
+
+def test_cleaning_makes_copies_equal_before_they_are_removed(spark, tmp_path):
+    goals = [(1, "45+2", 10, 1, "Alpha"), (2, "47", 10, 1, " alpha"), (3, "late", 10, 1, "Alpha"), (4, "12", 10, 1, "Nowhere")]
+    tables = {t: frame(spark, t, []) for t in schema.TABLES}
+    tables |= {
+        "venue": frame(spark, "venue", [("Alpha Park", "Alphaton", 100, 1900)]),
+        "club": frame(spark, "club", [("Alpha", 1900, "ALPHA  park"), ("Beta", 1900, None)]),
+        "club_member": frame(spark, "club_member", [(1, "Ann One", None, None, "alpha")]),
+        "player": frame(spark, "player", [(1,)]),
+        "fixture": frame(spark, "fixture", [(10, dt.date(2023, 8, 12), "Alpha", "Beta")]),
+        "goal": frame(spark, "goal", [(i, m, 1, x, s, c, "Open Play") for i, m, x, s, c in goals],
+                      ["goal_id", "minute", "half", "match_id", "scorer_id", "club", "method"]),
+    }
+    target = str(tmp_path / "clean")
+    got = {r["table_name"]: tuple(r)[1:] for r in clean_and_load(LeagueData.of(spark, **tables), target).collect()}
+    assert len(got) == 10 and got["goal"] == (4, 1, 1, 2) and got["club"] == (2, 0, 2, 0) and got["club_member"] == (1, 0, 1, 0)
+    assert [(r["goal_id"], r["minute"], r["club"]) for r in spark.read.parquet(f"{target}/goal").collect()] == [(1, "47", "Alpha")]
+    again = LeagueData.of(spark, **{t: spark.read.parquet(f"{target}/{t}") for t in schema.TABLES})
+    second = clean_and_load(again, str(tmp_path / "again")).agg({"rows_removed": "sum", "rows_quarantined": "sum"}).first()
+    assert tuple(second) == (0, 0)

@@ -20,7 +20,7 @@ MODULES = [
     "touchline.plans.integrity", "touchline.plans.loading", "touchline.plans.extraction", "touchline.plans.ingest",
     "touchline.plans.models", "touchline.plans.corrections", "touchline.plans.impact", "touchline.plans.adjusted_impact",
     "touchline.plans.forecasts", "touchline.plans.memberships", "touchline.plans.page_ledger",
-    "touchline.plans.assignment", "touchline.plans.influence", "touchline.plans.venue_links", "touchline.streaming.pages", "touchline.streaming.league",
+    "touchline.plans.assignment", "touchline.plans.cleaning", "touchline.plans.influence", "touchline.plans.venue_links", "touchline.streaming.pages", "touchline.streaming.league",
 ]
 
 

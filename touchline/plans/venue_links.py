@@ -3,7 +3,8 @@
 The two sources spell names differently, round capacities and lack values.  Two
 records are compared on name, city, capacity and opening year.  How much each
 agreement says is learned from the tables: its rate among random pairs is
-counted, its rate among true pairs found by expectation-maximisation.
+counted, its rate among true pairs found by expectation-maximisation.  Random
+pairs alike in name and city are the same place and don't count.
 """
 
 from __future__ import annotations
@@ -123,7 +124,8 @@ def link_records(stadium: DataFrame, venue: DataFrame, least_probability: float
         return side.select(F.col("r").alias(name), F.pmod(F.xxhash64("r", F.lit(name)), F.lit(groups)).alias("_group"))
 
     prior_weight = float(-np.log2(max(n_b, 2)))
-    weights = learn_weights(candidates, dealt(a, "a").join(dealt(b, "b"), "_group"), prior_weight)
+    same = F.col("a.plain").eqNullSafe(F.col("b.plain")) & F.col("a.plain_city").eqNullSafe(F.col("b.plain_city"))
+    weights = learn_weights(candidates, dealt(a, "a").join(dealt(b, "b"), "_group").where(~same), prior_weight)
     total = F.lit(prior_weight)
     for field, levels in zip(LEVELS, weights):
         total = total + F.coalesce(F.get(F.array(*[F.lit(float(w)) for w in levels]), F.col(f"_{field}")), F.lit(0.0))
