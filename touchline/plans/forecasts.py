@@ -9,6 +9,7 @@ has met) are fitted, by Newton steps.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +17,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import season_of
 from touchline.operators.aggregate import small_dimension, totals_by
 from touchline.plans.models import poisson_outcomes
-from touchline.plans.results import match_results
+from touchline.plans.results import match_results, season_league_table
+from touchline.session import scratch_path
 from touchline.sources.tables import LeagueData
 
 _NEWTON_STEPS = 100
+#: Seasons are played out in this many independent blocks, each this many times.
+_BLOCKS, _PLAYS = 20, 500
+_MATCHES_AT_ONCE = 2000
 
 
 def fit_strengths(home: np.ndarray, away: np.ndarray, matches: np.ndarray, home_goals: np.ndarray, away_goals: np.ndarray,
@@ -100,5 +106,66 @@ def forecast_matches(data: LeagueData) -> DataFrame:
     return means.mapInPandas(_with_outcomes, kind)
 
 
+def season_outlook(data: LeagueData) -> DataFrame:
+    """Each season's expected final points per club, and its chance of finishing first.
+
+    Results so far come from the season's standings, matches left from
+    :func:`forecast_matches`.  Expected points are exact; ``first_probability``
+    comes from playing the matches left 10,000 times (standard error at most 0.005).
+    """
+    folder = scratch_path(data.spark, f"outlook-{uuid.uuid4().hex}")
+    seasons = data.fixture.select("match_id", season_of("date").alias("season")).where(F.col("season").isNotNull())
+    forecast_matches(data).join(seasons, "match_id").write.parquet(f"{folder}/left")
+    left = data.spark.read.parquet(f"{folder}/left")
+
+    def side(club: str, win: str) -> DataFrame:
+        return left.select("season", F.col(club).alias("club"), (3 * F.col(win) + F.col("draw")).alias("gain"))
+
+    gains = side("home_club", "home_win").unionByName(side("away_club", "away_win"))
+    gains = totals_by(gains, ["season", "club"], remaining=F.count(F.lit(1)), gain=F.sum("gain"))
+    season_league_table(data).join(gains, ["season", "club"], "full").fillna(0).select(
+        "season", "club", "played", "points", (F.col("goals_for") - F.col("goals_against")).alias("difference"), "goals_for",
+        "remaining", (F.col("points") + F.col("gain")).alias("expected_points")).write.parquet(f"{folder}/clubs")
+    clubs = data.spark.read.parquet(f"{folder}/clubs")
+
+    # Matches of the same two clubs have the same means, so a season has at most one row for each pair.
+    pairs = totals_by(left, ["season", "home_club", "away_club"], matches=F.count(F.lit(1)),
+                      home_goals=F.min("home_goals"), away_goals=F.min("away_goals"))
+    block = F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))).alias("block")
+    wins = clubs.select("season", "club", "points", "difference", "goals_for", block).groupBy("season", "block").cogroup(
+        pairs.select("*", block).groupBy("season", "block")).applyInPandas(_first_places, "season int, club string, firsts long")
+    firsts = totals_by(wins, ["season", "club"], firsts=F.sum("firsts"))
+    return clubs.join(firsts, ["season", "club"]).select(
+        "season", "club", "played", "points", "remaining", "expected_points",
+        (F.col("firsts") / (_BLOCKS * _PLAYS)).alias("first_probability"))
+
+
+def _first_places(key: tuple, clubs: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    """How often each club of a season ends first when the matches left are played."""
+    clubs = clubs.sort_values("club", ignore_index=True)
+    pairs = pairs.sort_values(["home_club", "away_club"])
+    pairs = pairs.loc[pairs.index.repeat(pairs["matches"])]
+    names = pd.Index(clubs["club"])
+    home, away = names.get_indexer(pairs["home_club"]), names.get_indexer(pairs["away_club"])
+    means = pairs[["home_goals", "away_goals"]].to_numpy(float)
+    points, difference, scored = (np.repeat(clubs[[c]].to_numpy(np.int64), _PLAYS, axis=1) for c in ("points", "difference", "goals_for"))
+    random = np.random.default_rng([int(key[0]), int(key[1])])
+    for start in range(0, len(pairs), _MATCHES_AT_ONCE):
+        part = slice(start, start + _MATCHES_AT_ONCE)
+        goals = random.poisson(means[part].T[:, :, None], (2, len(home[part]), _PLAYS))
+        for club, own, other in ((home[part], *goals), (away[part], *goals[::-1])):
+            np.add.at(points, club, 3 * (own > other) + (own == other))
+            np.add.at(difference, club, own - other)
+            np.add.at(scored, club, own)
+    first = np.ones(points.shape, bool)
+    for value in (points, difference, scored):
+        first &= value == np.where(first, value, np.iinfo(np.int64).min).max(axis=0)
+    return pd.DataFrame({"season": int(key[0]), "club": clubs["club"], "firsts": np.bincount(first.argmax(axis=0), minlength=len(clubs))})
+
+
+def run_season_outlook(spark: SparkSession, path: str) -> DataFrame:
+    return season_outlook(LeagueData.load(spark, path))
+
+
 def run_forecast_matches(spark: SparkSession, path: str) -> DataFrame:
     return forecast_matches(LeagueData.load(spark, path))
