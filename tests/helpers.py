@@ -56,3 +56,13 @@ def frame(spark, table, rows, columns=None):
         columns = names[: max(len(r) for r in rows)] if rows else names
     full = [tuple(dict(zip(columns, r)).get(n) for n in names) for r in rows]
     return spark.createDataFrame(full, schema.struct_type(table))
+
+
+def plan_text(df) -> str:
+    """What ``df.explain()`` prints."""
+    import contextlib
+    import io
+
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()

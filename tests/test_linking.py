@@ -8,10 +8,11 @@ import random
 
 import numpy as np
 
-from helpers import frame
+from helpers import frame, plan_text
 from touchline import schema
 from touchline.plans.assignment import assigned_names, best_assignment
 from touchline.plans.cleaning import clean_and_load
+from touchline.plans.corrections import near_names
 from touchline.plans.influence import assist_influence
 from touchline.plans.loading import refresh_from_csv, refreshed_tables
 from touchline.plans.venue_links import link_records
@@ -142,3 +143,10 @@ def test_cleaning_makes_copies_equal_before_they_are_removed(spark, tmp_path):
     again = LeagueData.of(spark, **{t: spark.read.parquet(f"{target}/{t}") for t in schema.TABLES})
     second = clean_and_load(again, str(tmp_path / "again")).agg({"rows_removed": "sum", "rows_quarantined": "sum"}).first()
     assert tuple(second) == (0, 0)
+
+
+def test_parts_of_member_names_are_not_broadcast(spark):
+    members = frame(spark, "club_member", [(1, "Ann One", None, None, "A"), (2, "Bo Two", None, None, "A")])
+    near = near_names(spark.createDataFrame([("A", "Ann Onne")], "club string, name string"), members, 2)
+    assert "Broadcast" not in plan_text(near)
+    assert [(r["member_id"], r["distance"]) for r in near.collect()] == [(1, 1)]
