@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from helpers import duckdb_rows, frame, same_rows
+from helpers import duckdb_rows, frame, plan_text, same_rows
 from test_pages import data
 from touchline.plans import corrections as C
 from touchline.plans import impact as I
+from touchline.plans.extraction import side_clubs
 from touchline.plans.ingest import refresh_league
 from touchline.sources.tables import LeagueData
 
@@ -85,3 +86,8 @@ def test_refreshing_the_league_twice_appends_nothing(spark, data, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "club_stat")).count()
     assert refresh_league(data, str(tmp_path)).collect() == first
     assert spark.read.parquet(str(tmp_path / "club_stat")).count() == rows
+
+
+def test_clubs_of_all_matches_are_not_broadcast(spark, data):
+    names = spark.createDataFrame([(1, 0, "Ann One")], "match_id bigint, side int, name string")
+    assert "Broadcast" not in plan_text(names.join(side_clubs(data.fixture), ["match_id", "side"]))
