@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import match_points, safe_ratio, season_of
-from touchline.operators.aggregate import totals_by
+from touchline.operators.aggregate import not_broadcast, totals_by
 from touchline.operators.running import running_totals
 from touchline.sources.tables import LeagueData
 
@@ -32,7 +32,7 @@ def match_results(data: LeagueData) -> DataFrame:
     """
     fx = data.fixture.select("match_id", "date", "home_club", "away_club")
     cs = data.club_stat.select("match_id", "club", "club_stat_id", "goals_scored")
-    joined = fx.join(cs, "match_id").where(
+    joined = not_broadcast(fx).join(cs, "match_id").where(
         (F.col("club") == F.col("home_club")) | (F.col("club") == F.col("away_club"))
     )
     is_home = F.col("club") == F.col("home_club")
