@@ -124,6 +124,16 @@ def test_flattener_decodes_and_survives_broken_markup():
     assert [c["text"] for c in tr["cells"]] == ["1", "2"]
 
 
+def test_plain_rows_read_as_any_other_row():
+    table = """<table id="t"><tr class="r" data-row="0"> <th data-stat="player"><a class="k" href="/p&amp;1">Ann &lt; Bo</a> x</th>
+        <td class="a b" data-stat="goals">1&nbsp;</td><td></td> end </tr></table><div>after</div>"""
+    plain = flatten_page(1, table)
+    assert plain == flatten_page(1, table.replace("</tr>", "<!-- read tag by tag --></tr>"))
+    row = next(r for r in plain if r["tag"] == "tr")
+    assert [c["text"] for c in row["cells"]] == ["Ann < Bo x", "1\xa0", ""] and row["inner_classes"] == ["k", "a", "b"]
+    assert row["links"] == [{"href": "/p&1", "text": "Ann < Bo"}]
+
+
 def test_page_errors(data):
     got = {(r["page_id"], r["reason"]) for r in X.page_errors(data).collect()}
     assert got == {(4, "shots"), (5, "lineup")}
