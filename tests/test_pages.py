@@ -156,6 +156,12 @@ def test_latest_complete_fetch_is_used(data):
     assert sorted(r["club_stat_id"] for r in got.values()) == [8, 9]
 
 
+def test_page_lists_are_not_broadcast(data):
+    elements = X.Reports(data).elements
+    assert elements.count() > 0
+    assert "Broadcast" not in elements._jdf.queryExecution().executedPlan().toString()
+
+
 def test_player_stats_rules(data):
     rows = {r["member_id"]: r for r in G.ingest_report_player_stats(data).collect()}
     assert set(rows) == {5, 6, 7, 9}  # unused substitute and unknown name dropped
