@@ -134,6 +134,29 @@ def test_plain_rows_read_as_any_other_row():
     assert row["links"] == [{"href": "/p&1", "text": "Ann < Bo"}]
 
 
+def test_only_asked_for_table_rows_are_read():
+    cells = "<th data-stat='player'>Ann</th>".replace("'", '"')
+    table = f'<table class="stats_table"><thead><tr>{cells}</tr></thead><tbody><tr>{cells}</tr><tr class="x">{cells}<td><div class="score">2</div></td></tr><tr>{cells}</tr></tbody></table>'
+    page = f'<div id="all"><div>{table}</div></div><div class="lineup b">{table}</div><p>{table}</p><table><tr><td>{table}</td></tr></table>'
+
+    def read(rows_in=None):
+        rows = flatten_page(1, page, rows_in)
+        rows.sort(key=lambda r: r["idx"])
+        return [{**r, "idx": None, "text": None if r["tag"] == "table" else r["text"]} for r in rows]
+
+    for name in ("#all", ".lineup", ".stats_table", "#none"):
+        def inside(row):
+            return any(name in (f"#{a['id']}", *(f".{c}" for c in (a["cls"] or "").split())) for a in row["ancestors"])
+
+        assert read(frozenset([name])) == [r for r in read() if r["tag"] != "tr" or inside(r)]
+
+
+def test_shot_and_lineup_jobs_parse_only_their_rows(data):
+    few = X.Reports(data, rows_in={X.SHOTS})
+    assert few.elements.where("tag = 'tr'").count() < X.Reports(data).elements.where("tag = 'tr'").count()
+    assert sorted(map(str, X.shots(few).collect())) == sorted(map(str, X.shots(X.Reports(data)).collect()))
+
+
 def test_page_errors(data):
     got = {(r["page_id"], r["reason"]) for r in X.page_errors(data).collect()}
     assert got == {(4, "shots"), (5, "lineup")}
