@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.corrections import near_names
-from touchline.plans.extraction import Reports, lineups, side_clubs
+from touchline.plans.extraction import LINEUPS, Reports, lineups, side_clubs
 from touchline.session import scratch_path
 from touchline.sources.tables import LeagueData
 
@@ -25,7 +25,7 @@ def assign_lineup_names(data: LeagueData, max_distance: int = 2) -> DataFrame:
 
     Both are null for a row that gets no member.  Case and spacing of names don't matter.
     """
-    named = lineups(Reports(data, fixture=data.fixture)).where(F.col("player_name").isNotNull())
+    named = lineups(Reports(data, fixture=data.fixture, rows_in={LINEUPS})).where(F.col("player_name").isNotNull())
     named = named.join(side_clubs(data.fixture), ["match_id", "side"])
     return assigned_names(named.select("match_id", "side", "row_no", "player_name", "club"), data.club_member, max_distance)
 
