@@ -64,7 +64,7 @@ def stream_club_stats_from_reports(spark: SparkSession, source: str, fixture: Da
 
     def extract(batch: DataFrame, epoch_id: int) -> None:
         data = LeagueData.of(spark, page_store=batch, fixture=fixture, club_stat=club_stat)
-        reports = Reports(data, skip_loaded=[club_stat], fixture=fixture)
+        reports = Reports(data, skip_loaded=[club_stat], fixture=fixture, rows_in=set())
         rows = report_club_stats(reports, fixture).join(
             reports.pages.select("match_id", "page_id", "url", "fetched_at"), "match_id"
         )
