@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from helpers import frame
 from touchline import schema
 from touchline.operators.ids import continue_ids
-from touchline.sources.files import append_csv, cast_staged, read_html_files, read_staged_csv
+from touchline.sources import files
+from touchline.sources.files import append_csv, cast_staged, export_csv, read_html_files, read_staged_csv
 from touchline.sources.tables import create_tables, insert_by_name
 
 
@@ -34,6 +35,16 @@ def test_append_csv_keeps_table_order_and_nulls(spark, tmp_path):
     assert header == ",".join(schema.column_names("goal"))
 
 
+def test_large_exports_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 2)
+    rows = frame(spark, "goal", [(i, f"4\n{i}") for i in range(5)]).coalesce(1)
+    path = str(tmp_path / "goal")
+    assert export_csv(rows, path, "goal").first()["rows_written"] == 5
+    assert len([p for p in (tmp_path / "goal").iterdir() if p.suffix == ".csv"]) == 3
+    back = read_staged_csv(spark, path, "goal").select("goal_id", "minute").collect()
+    assert sorted(map(tuple, back)) == [(str(i), f"4\n{i}") for i in range(5)]
+
+
 def test_read_html_files(spark, tmp_path):
     folder = tmp_path / "pages"
     folder.mkdir()
