@@ -157,6 +157,12 @@ def test_shot_and_lineup_jobs_parse_only_their_rows(data):
     assert sorted(map(str, X.shots(few).collect())) == sorted(map(str, X.shots(X.Reports(data)).collect()))
 
 
+def test_shots_are_derived_once(data):
+    reports = X.Reports(data)
+    first = X.shots(reports)
+    assert first.inputFiles() == X.shots(reports).inputFiles() and "/shots/" in first.inputFiles()[0]
+
+
 def test_page_errors(data):
     got = {(r["page_id"], r["reason"]) for r in X.page_errors(data).collect()}
     assert got == {(4, "shots"), (5, "lineup")}
