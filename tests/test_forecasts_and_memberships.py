@@ -11,6 +11,7 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from helpers import frame
@@ -90,6 +91,21 @@ def test_a_transferred_member_has_two_periods_and_counts_for_both_clubs(spark):
     assert total == {"Alpha": (18.0, 12.0), "Beta": (6.0, 12.0)}
 
 
+def test_an_appearance_is_kept_once_however_many_stints_it_spans(monkeypatch):
+    # place, member_id, sign, start, end; goals have no member
+    rows = [(1, 7, 1, 0, 90), (2, 8, 1, 0, 60), (3, 9, 1, 60, 90), (4, 6, -1, 0, 45), (5, None, 1, None, 60), (6, None, -1, None, 61),
+            (1, None, 1, None, 5), (1, 6, 1, 30, 90), (2, None, 1, None, 30), (3, None, 1, None, 31), (4, None, 1, None, 90)]
+    for size in (1, 2, 5, 100):
+        monkeypatch.setattr(A, "ROWS_PER_BLOCK", size)
+        columns = ["place", "member_id", "sign", "start", "end"]
+        batches = [pa.table(dict(zip(columns, map(list, zip(*rows[i:i + size])))), pa.schema([(c, pa.int64()) for c in columns])).to_batches()[0]
+                   for i in range(0, len(rows), size)]
+        found = []
+        for members, signs, on, off, minutes, goals in A._arrays(A._blocks(iter(batches)), np.int64):
+            found += [(m, s, minutes[a:b].sum(), goals[a:b].sum()) for m, s, a, b in zip(members, signs, on, off)]
+        assert sorted(found) == [(6, -1, 45, 0), (6, 1, 60, 2), (7, 1, 90, 0), (8, 1, 60, 1), (9, 1, 30, -1)]
+
+
 def test_adjusted_impact_equals_a_dense_solution(spark):
     rng, day = random.Random(4), dt.date(2023, 8, 1)
     members = [(i, CLUBS[i % 3]) for i in range(1, 25)]
