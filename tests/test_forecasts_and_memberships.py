@@ -91,6 +91,12 @@ def test_a_transferred_member_has_two_periods_and_counts_for_both_clubs(spark):
     assert total == {"Alpha": (18.0, 12.0), "Beta": (6.0, 12.0)}
 
 
+def test_members_are_spread_over_tasks_by_their_appearances(spark, monkeypatch):
+    data = transferred(spark)
+    monkeypatch.setattr(Me, "ROWS_PER_TASK", 3)
+    assert Me.appearance_clubs(data).rdd.getNumPartitions() >= data.player_stat.count() / 3
+
+
 def test_an_appearance_is_kept_once_however_many_stints_it_spans(monkeypatch):
     # place, member_id, sign, start, end; goals have no member
     rows = [(1, 7, 1, 0, 90), (2, 8, 1, 0, 60), (3, 9, 1, 60, 90), (4, 6, -1, 0, 45), (5, None, 1, None, 60), (6, None, -1, None, 61),
