@@ -151,6 +151,12 @@ def test_only_asked_for_table_rows_are_read():
         assert read(frozenset([name])) == [r for r in read() if r["tag"] != "tr" or inside(r)]
 
 
+def test_rows_of_reports_are_never_broadcast(data):
+    reports = X.Reports(data, fixture=data.fixture)
+    for found in (X.unresolved_names(reports, data), G.report_club_stats(reports, data.fixture)):
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shot_and_lineup_jobs_parse_only_their_rows(data):
     few = X.Reports(data, rows_in={X.SHOTS})
     assert few.elements.where("tag = 'tr'").count() < X.Reports(data).elements.where("tag = 'tr'").count()
