@@ -157,6 +157,32 @@ def test_rows_of_reports_are_never_broadcast(data):
         assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_other_rows_can_come_with_their_first_header_cell_alone():
+    cells = '<td>0</td><th class="k" data-stat="player"><a href="/p/1">A &amp; B</a> C</th><td class="x">1</td><th>2</th>'
+    rows = f'<tr data-row="0">{cells}</tr><tr data-row="1"><td><b>3</b></td>{cells}</tr><tr><td>4</td></tr>'
+    page = f'<div id="all"><table>{rows}</table></div><table><tbody>{rows}</tbody></table><p><table>{rows}</table></p>'
+
+    def read(*choice):
+        found = sorted(flatten_page(1, page, *choice), key=lambda r: r["idx"])
+        return [{**r, "idx": None, "text": None if r["tag"] == "table" else r["text"]} for r in found]
+
+    def bare(row):
+        heads = [c for c in row["cells"] if c["tag"] == "th"][:1]
+        return {**row, "text": None, "cells": heads, "links": [], "strongs": [], "inner_classes": []}
+
+    want = [bare(r) if r["tag"] == "tr" and "all" not in [a["id"] for a in r["ancestors"]] else r for r in read()]
+    assert read(frozenset(["#all"]), True) == want
+
+
+def test_unresolved_names_do_not_need_the_statistics(data):
+    few = X.Reports(data, fixture=data.fixture, rows_in={X.LINEUPS, X.SHOTS}, heads=True)
+    whole = X.Reports(data, fixture=data.fixture)
+    cells = [r.elements.selectExpr("sum(size(cells))").first()[0] for r in (few, whole)]
+    assert cells[0] < cells[1]
+    found = [sorted(map(str, X.unresolved_names(r, data).collect())) for r in (few, whole)]
+    assert found[0] == found[1] == sorted(map(str, X.unmatched_players(data).collect())) != []
+
+
 def test_shot_and_lineup_jobs_parse_only_their_rows(data):
     few = X.Reports(data, rows_in={X.SHOTS})
     assert few.elements.where("tag = 'tr'").count() < X.Reports(data).elements.where("tag = 'tr'").count()
